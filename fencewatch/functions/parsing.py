@@ -99,3 +99,10 @@ def hours_between(later: Column, earlier: Column) -> Column:
 def minutes_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in minutes as a double, microsecond exact, zone free."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / 6.0e7
+
+
+def ntz(value) -> Column:
+    """A timestamp_ntz literal built from text, so no time zone is ever applied."""
+    if isinstance(value, Column):
+        return value
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

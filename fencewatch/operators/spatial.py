@@ -1,12 +1,16 @@
 """Strict point-in-polygon joins between located rows and zones.
 
-The join is an equi-join on grid cells followed by the exact test.  Each zone
-is expanded into the cells its bounding box covers; each point falls in
-exactly one cell, so a (point, zone) pair is produced at most once.  The cell
-side and the zone shapes are small and bounded by the zones table, so they
-are broadcast after a size check and the located rows are never shuffled: a
-hot location holding a large share of all rows costs no more than any other.
-If the zones table were ever too large to broadcast, the same plan runs as a
+The zones are indexed by grid cell: every cell that a zone's bounding box
+touches lists that zone's shape.  A located row looks up the one cell its
+point falls in with an equi-join and keeps, from that cell's short list, the
+zones whose box holds the point and which strictly contain it.  The result is
+an array of zone names per row, so counting, filtering and pairing zones needs
+no regrouping of the rows.
+
+The cell index is bounded by the zones table, not by the data, and is
+broadcast after a size check; the located rows are never shuffled, so a hot
+location holding a large share of all rows costs no more than any other row.
+If the index were ever too large to broadcast, the same plan runs as a
 shuffle join on the cell, where adaptive execution splits skewed cells.
 """
 
@@ -20,22 +24,8 @@ from pyspark.sql import functions as F
 from fencewatch.functions import geometry as G
 from fencewatch.operators.common import broadcast_if_small
 
-# Upper bounds for broadcasting the zone side of the join.
-MAX_BROADCAST_CELLS = 2_000_000
-MAX_BROADCAST_ZONES = 200_000
-
-
-def zone_shapes(zones: DataFrame) -> DataFrame:
-    """Zones with the per-ring edge lists the containment test walks."""
-    return zones.select(
-        "zone_name",
-        "rings",
-        G.rings_edges(F.col("rings")).alias("redges"),
-        "xmin",
-        "xmax",
-        "ymin",
-        "ymax",
-    )
+# Upper bound on index cells for broadcasting the zone side of the join.
+MAX_BROADCAST_CELLS = 500_000
 
 
 def choose_cell_size(zones: DataFrame) -> float:
@@ -51,77 +41,90 @@ def choose_cell_size(zones: DataFrame) -> float:
     return 2.0 ** math.floor(math.log2(max(extent / 2.0, 1e-9)))
 
 
-def zone_cells(zones: DataFrame, cell: float) -> DataFrame:
-    """(cx, cy, zone_name) for every grid cell a zone's bounding box touches."""
+def zone_index(zones: DataFrame, cell: float) -> DataFrame:
+    """(_cx, _cy, _cands): for each grid cell, the shapes of the zones whose box touches it."""
     c = F.lit(cell)
-    return zones.select(
-        "zone_name",
+    shape = F.struct("zone_name", "xmin", "xmax", "ymin", "ymax", "rings", "redges")
+    cells = zones.withColumn("redges", G.rings_edges(F.col("rings"))).select(
+        shape.alias("shape"),
         F.explode(F.sequence(F.floor(F.col("xmin") / c), F.floor(F.col("xmax") / c))).alias("_cx"),
         F.sequence(F.floor(F.col("ymin") / c), F.floor(F.col("ymax") / c)).alias("_cys"),
-    ).select("_cx", F.explode("_cys").alias("_cy"), "zone_name")
+    ).select("_cx", F.explode("_cys").alias("_cy"), "shape")
+    return cells.groupBy("_cx", "_cy").agg(F.collect_list("shape").alias("_cands"))
 
 
-def locate(points: DataFrame, zones: DataFrame, px: Column, py: Column, cell_size: float | None = None) -> DataFrame:
-    """Candidate (row, zone) pairs with the row's point inside the zone's box.
+def classify(points: DataFrame, zones: DataFrame, px: Column, py: Column, cell_size: float | None = None) -> DataFrame:
+    """Add ``_hits``: one struct per zone whose bounding box holds the row's point.
 
-    Returns the columns of ``points`` plus zone_name, ``_px``/``_py`` (the
-    point), ``inside`` (strictly inside), ``on_edge`` (on an edge or vertex)
-    and ``rings``.  Rows with a NULL coordinate match nothing.
+    Each hit has zone_name, inside (strictly inside), on_edge (on an edge or
+    vertex of any ring) and on_vertex (equal to a position of a ring).  Rows
+    whose point is NULL or in no box get an empty array; no row is dropped.
     """
     cell = cell_size or choose_cell_size(zones)
-    shapes = broadcast_if_small(zone_shapes(zones), MAX_BROADCAST_ZONES)
-    cells = broadcast_if_small(zone_cells(zones, cell), MAX_BROADCAST_CELLS)
+    index = broadcast_if_small(zone_index(zones, cell), MAX_BROADCAST_CELLS)
     c = F.lit(cell)
-    located = (
+    keyed = (
         points.withColumn("_px", px)
         .withColumn("_py", py)
-        .where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
         .withColumn("_cx", F.floor(F.col("_px") / c))
         .withColumn("_cy", F.floor(F.col("_py") / c))
     )
-    pairs = located.join(cells, ["_cx", "_cy"]).drop("_cx", "_cy")
-    pairs = pairs.join(shapes, "zone_name")
-    pairs = pairs.where(
-        (F.col("_px") >= F.col("xmin"))
-        & (F.col("_px") <= F.col("xmax"))
-        & (F.col("_py") >= F.col("ymin"))
-        & (F.col("_py") <= F.col("ymax"))
-    )
-    cls = G.classify_point(F.col("redges"), F.col("_px"), F.col("_py"))
-    return pairs.withColumn("_cls", cls).select(
-        *points.columns,
-        "zone_name",
-        "_px",
-        "_py",
-        "rings",
-        F.col("_cls.inside").alias("inside"),
-        F.col("_cls.on_edge").alias("on_edge"),
+    joined = keyed.join(index, ["_cx", "_cy"], "left")
+    x, y = F.col("_px"), F.col("_py")
+
+    def hit(z):
+        cls = G.classify_point(z.redges, x, y)
+        return F.struct(
+            z.zone_name.alias("zone_name"),
+            cls.inside.alias("inside"),
+            cls.on_edge.alias("on_edge"),
+            F.when(cls.on_edge, G.is_vertex(z.rings, x, y)).otherwise(F.lit(False)).alias("on_vertex"),
+        )
+
+    in_box = F.filter(
+        F.coalesce(F.col("_cands"), F.array().cast(index.schema["_cands"].dataType)),
+        lambda z: (x >= z.xmin) & (x <= z.xmax) & (y >= z.ymin) & (y <= z.ymax),
     )
+    return joined.select(*points.columns, F.transform(in_box, hit).alias("_hits"))
 
 
-def join_within(points: DataFrame, zones: DataFrame, location: str = "location", cell_size: float | None = None) -> DataFrame:
-    """Pairs (row, zone) where the row's stored point is strictly inside the zone.
+def containing_zones(hits: Column) -> Column:
+    """Sorted names (binary UTF-8 order) of the zones that strictly contain the point."""
+    return F.array_sort(F.transform(F.filter(hits, lambda h: h.inside), lambda h: h.zone_name))
+
+
+def with_zones(points: DataFrame, zones: DataFrame, location: str = "location", cell_size: float | None = None) -> DataFrame:
+    """Add ``zones_in``: the zones strictly containing the row's stored point.
 
     Containment is planar on doubles, x = longitude and y = latitude, by the
     even-odd rule per ring: inside the outer ring, inside no hole, and on no
-    edge or vertex.  Overlapping zones give one pair each.
+    edge or vertex of any ring.  A NULL location is in no zone.
     """
     loc = F.col(location)
-    pairs = locate(points, zones, loc.x, loc.y, cell_size)
-    return pairs.where("inside").select(*points.columns, "zone_name")
+    hits = classify(points, zones, loc.x, loc.y, cell_size)
+    return hits.select(*points.columns, containing_zones(F.col("_hits")).alias("zones_in"))
+
+
+def join_within(points: DataFrame, zones: DataFrame, location: str = "location", cell_size: float | None = None) -> DataFrame:
+    """One row per (row, zone) where the zone strictly contains the row's stored point.
+
+    Overlapping zones give one pair each; the result does not depend on the
+    number, size or order of zones.
+    """
+    located = with_zones(points, zones, location, cell_size)
+    return located.select(*points.columns, F.explode("zones_in").alias("zone_name"))
 
 
 def join_contains(points: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """As :func:`join_within`, with the point built from the stored decimal
-    latitude and longitude converted to doubles."""
-    pairs = locate(points, zones, F.col("longitude").cast("double"), F.col("latitude").cast("double"), cell_size)
-    return pairs.where("inside").select(*points.columns, "zone_name")
+    longitude and latitude converted to doubles."""
+    hits = classify(points, zones, F.col("longitude").cast("double"), F.col("latitude").cast("double"), cell_size)
+    return hits.select(*points.columns, F.explode(containing_zones(F.col("_hits"))).alias("zone_name"))
 
 
 def boundary_pairs(points: DataFrame, zones: DataFrame, location: str = "location") -> DataFrame:
-    """Pairs (row, zone) whose point lies exactly on an edge or vertex of the zone."""
+    """One row per (row, zone) whose point lies exactly on an edge or vertex of the zone."""
     loc = F.col(location)
-    pairs = locate(points, zones, loc.x, loc.y).where("on_edge")
-    return pairs.select(
-        *points.columns, "zone_name", G.is_vertex(F.col("rings"), F.col("_px"), F.col("_py")).alias("on_vertex")
-    )
+    hits = classify(points, zones, loc.x, loc.y)
+    on = hits.select(*points.columns, F.explode(F.filter("_hits", lambda h: h.on_edge)).alias("h"))
+    return on.select(*points.columns, F.col("h.zone_name").alias("zone_name"), F.col("h.on_vertex").alias("on_vertex"))
