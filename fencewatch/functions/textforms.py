@@ -14,6 +14,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def number_text(v: float) -> str:
@@ -43,12 +44,12 @@ def description_form(text):
     return form or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def wkt_udf(geom_type: pd.Series, rings: pd.Series) -> pd.Series:
     return pd.Series([shape_wkt(t, r) for t, r in zip(geom_type, rings)], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def description_form_udf(text: pd.Series) -> pd.Series:
     return pd.Series([description_form(t) for t in text], dtype=object)
 

@@ -35,7 +35,7 @@ PENDING_COLUMNS = [
 ]
 
 
-def pending(state: DataFrame, zones: DataFrame, ledger: DataFrame) -> DataFrame:
+def pending(state: DataFrame, zones, ledger: DataFrame) -> DataFrame:
     """Stored incidents inside at least one zone and never announced.
 
     One row per incident however many zones contain it; ``zones`` counts
@@ -72,9 +72,9 @@ def best_links(short_links: DataFrame) -> DataFrame:
     return ok.groupBy("long_url").agg(F.min_by("short_url", rank).alias("short_url"))
 
 
-def resolve_links(df: DataFrame, short_links: DataFrame, url: str = "long_url") -> DataFrame:
+def resolve_links(df: DataFrame, short_links: DataFrame, url: str = "long_url", resolved: bool = False) -> DataFrame:
     """Add ``link``: the short URL for ``url`` when there is one, else ``url`` itself."""
-    best = best_links(short_links).withColumnRenamed("long_url", url)
+    best = (short_links if resolved else best_links(short_links)).withColumnRenamed("long_url", url)
     return df.join(best, url, "left").withColumn("link", F.coalesce(F.col("short_url"), F.col(url))).drop("short_url")
 
 
@@ -104,14 +104,17 @@ def message(df: DataFrame) -> Column:
     )
 
 
-def render_messages(pending_df: DataFrame, short_links: DataFrame, prefix: str = MAP_PREFIX) -> DataFrame:
+def render_messages(
+    pending_df: DataFrame, short_links: DataFrame, prefix: str = MAP_PREFIX, resolved: bool = False
+) -> DataFrame:
     """Pending rows with ``message`` and ``length_tweet`` (Unicode code points, link included).
 
-    The length is recorded, never enforced: long text is not cut.
+    The length is recorded, never enforced: long text is not cut.  With
+    ``resolved``, ``short_links`` is already one row per long URL (see
+    :func:`best_links`).
     """
-    linked = resolve_links(
-        pending_df.withColumn("long_url", map_link(F.col("latitude_text"), F.col("longitude_text"), prefix)), short_links
-    )
+    long = pending_df.withColumn("long_url", map_link(F.col("latitude_text"), F.col("longitude_text"), prefix))
+    linked = resolve_links(long, short_links, resolved=resolved)
     text = linked.withColumn("message", message(linked))
     return text.withColumn("length_tweet", F.length("message").cast("int"))
 

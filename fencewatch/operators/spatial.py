@@ -17,6 +17,7 @@ shuffle join on the cell, where adaptive execution splits skewed cells.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,15 +54,40 @@ def zone_index(zones: DataFrame, cell: float) -> DataFrame:
     return cells.groupBy("_cx", "_cy").agg(F.collect_list("shape").alias("_cands"))
 
 
-def classify(points: DataFrame, zones: DataFrame, px: Column, py: Column, cell_size: float | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class ZoneIndex:
+    """A zones table prepared for repeated joins: its cell size and cell index.
+
+    Build it once with :func:`prepare` when the same zones serve many joins
+    (for example every micro-batch of a stream); the index is checkpointed,
+    so later joins read it instead of recomputing the zones.
+    """
+
+    cell: float
+    index: DataFrame
+
+
+def prepare(zones: DataFrame, cell_size: float | None = None) -> ZoneIndex:
+    cell = cell_size or choose_cell_size(zones)
+    index = zone_index(zones, cell).checkpoint(eager=True)
+    return ZoneIndex(cell, broadcast_if_small(index, MAX_BROADCAST_CELLS))
+
+
+def classify(
+    points: DataFrame, zones: DataFrame | ZoneIndex, px: Column, py: Column, cell_size: float | None = None
+) -> DataFrame:
     """Add ``_hits``: one struct per zone whose bounding box holds the row's point.
 
     Each hit has zone_name, inside (strictly inside), on_edge (on an edge or
     vertex of any ring) and on_vertex (equal to a position of a ring).  Rows
     whose point is NULL or in no box get an empty array; no row is dropped.
+    ``zones`` is a zones table or a :class:`ZoneIndex` built from one.
     """
-    cell = cell_size or choose_cell_size(zones)
-    index = broadcast_if_small(zone_index(zones, cell), MAX_BROADCAST_CELLS)
+    if isinstance(zones, ZoneIndex):
+        cell, index = zones.cell, zones.index
+    else:
+        cell = cell_size or choose_cell_size(zones)
+        index = broadcast_if_small(zone_index(zones, cell), MAX_BROADCAST_CELLS)
     c = F.lit(cell)
     keyed = (
         points.withColumn("_px", px)
@@ -93,7 +119,7 @@ def containing_zones(hits: Column) -> Column:
     return F.array_sort(F.transform(F.filter(hits, lambda h: h.inside), lambda h: h.zone_name))
 
 
-def with_zones(points: DataFrame, zones: DataFrame, location: str = "location", cell_size: float | None = None) -> DataFrame:
+def with_zones(points: DataFrame, zones: DataFrame | ZoneIndex, location: str = "location", cell_size: float | None = None) -> DataFrame:
     """Add ``zones_in``: the zones strictly containing the row's stored point.
 
     Containment is planar on doubles, x = longitude and y = latitude, by the
@@ -105,7 +131,7 @@ def with_zones(points: DataFrame, zones: DataFrame, location: str = "location",
     return hits.select(*points.columns, containing_zones(F.col("_hits")).alias("zones_in"))
 
 
-def join_within(points: DataFrame, zones: DataFrame, location: str = "location", cell_size: float | None = None) -> DataFrame:
+def join_within(points: DataFrame, zones: DataFrame | ZoneIndex, location: str = "location", cell_size: float | None = None) -> DataFrame:
     """One row per (row, zone) where the zone strictly contains the row's stored point.
 
     Overlapping zones give one pair each; the result does not depend on the

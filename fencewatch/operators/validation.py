@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fencewatch.functions import parsing as P
+from fencewatch.operators import conform
 from fencewatch.schemas import TIME_FIELDS
 from fencewatch.sources.feed import read_feed
 
@@ -48,16 +49,17 @@ def row_flags(feed: DataFrame) -> DataFrame:
 def repeated_keys(flagged: DataFrame) -> DataFrame:
     """(poll_id, _key, rows) for ids held by more than one row of a poll.
 
-    Copies of one row (same poll_id and row_no) count as one row.  Written as
-    an aggregation, so even a key held by a large share of a poll's rows is
+    Copies of one row (same poll_id and row_no) count as one row, so a key is
+    repeated when its rows span more than one row_no.  Written as an
+    aggregation, so even a key held by a large share of a poll's rows is
     combined map-side before the shuffle.
     """
     return (
         flagged.where(F.col("_key").isNotNull())
         .groupBy("poll_id", "_key")
-        .agg(F.count("*").alias("rows"), F.count_distinct("row_no").alias("_distinct_rows"))
-        .where(F.col("_distinct_rows") > 1)
-        .drop("_distinct_rows")
+        .agg(F.count("*").alias("rows"), F.min("row_no").alias("_lo"), F.max("row_no").alias("_hi"))
+        .where(F.col("_lo") != F.col("_hi"))
+        .drop("_lo", "_hi")
     )
 
 
@@ -84,40 +86,58 @@ def quarantine_rows(polls: DataFrame, rows: DataFrame) -> DataFrame:
     return out.where(F.col("reason").isNotNull()).dropDuplicates(["poll_id", "row_no", "reason"])
 
 
-def poll_reasons(polls: DataFrame, rows: DataFrame) -> DataFrame:
-    """(poll_id, reasons): sorted distinct broken row rules of each status-200 poll with any."""
-    flagged = row_flags(read_feed(polls, rows))
-    local = flagged.groupBy("poll_id").agg(
-        *[F.max(F.col("_" + r).cast("int")).alias(r) for r in ["bad_key", "bad_number", "bad_time", "null_key"]]
+def poll_summary(polls: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per status-200 poll with rows: reasons (sorted broken rules) and in_window.
+
+    in_window counts rows whose updated_at day lies in the poll's 17-day
+    window.  Two aggregations: per (poll, key), then per poll; both combine
+    map-side, so neither a hot key nor a large poll lands in one task.
+    """
+    flagged = row_flags(read_feed(polls, rows)).withColumn(
+        "_in", conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at")).cast("int")
+    )
+    flags = ["_null_key", "_bad_key", "_bad_time", "_bad_number"]
+    per_key = flagged.groupBy("poll_id", "_key").agg(
+        *[F.max(F.col(f).cast("int")).alias(f) for f in flags],
+        F.sum(F.coalesce("_in", F.lit(0))).alias("_in"),
+        (F.col("_key").isNotNull() & (F.min("row_no") != F.max("row_no"))).cast("int").alias("_repeated_key"),
     )
-    repeated = repeated_keys(flagged).select("poll_id").distinct().withColumn("repeated_key", F.lit(1))
-    both = local.join(repeated, "poll_id", "full")
-    reasons = F.array(*[F.when(F.col(r) == 1, F.lit(r)) for r in RULES])
-    return both.select("poll_id", F.filter(reasons, lambda r: r.isNotNull()).alias("reasons")).where(
-        F.size("reasons") > 0
+    per_poll = per_key.groupBy("poll_id").agg(
+        *[F.max(f).alias(f) for f in flags + ["_repeated_key"]], F.sum("_in").cast("bigint").alias("in_window")
     )
+    reasons = F.filter(F.array(*[F.when(F.col("_" + r) == 1, F.lit(r)) for r in RULES]), lambda r: r.isNotNull())
+    return per_poll.select("poll_id", reasons.alias("reasons"), "in_window")
 
 
-def validate_polls(polls: DataFrame, rows: DataFrame) -> DataFrame:
+def poll_reasons(polls: DataFrame, rows: DataFrame) -> DataFrame:
+    """(poll_id, reasons): sorted distinct broken row rules of each status-200 poll with any."""
+    return poll_summary(polls, rows).where(F.size("reasons") > 0).select("poll_id", "reasons")
+
+
+def validate_polls(polls: DataFrame, rows: DataFrame, with_window: bool = False) -> DataFrame:
     """One row per poll: poll_id, status_code, rows, valid, reasons.
 
     valid means status 200 and no broken row rule; reasons lists the broken
     rules sorted, ``['status']`` for a failed request, empty when valid.
+    With ``with_window``, in_window (rows inside the poll's window) is added.
     """
     counts = rows.groupBy("poll_id").agg(F.count("*").alias("rows"))
-    found = poll_reasons(polls, rows)
+    found = poll_summary(polls, rows)
     out = polls.select("poll_id", "status_code").join(counts, "poll_id", "left").join(found, "poll_id", "left")
     reasons = (
         F.when(F.col("status_code") != 200, F.array(F.lit("status")))
         .otherwise(F.coalesce(F.col("reasons"), F.array().cast("array<string>")))
     )
-    return out.select(
+    cols = [
         "poll_id",
         "status_code",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         (F.size(reasons) == 0).alias("valid"),
         reasons.alias("reasons"),
-    )
+    ]
+    if with_window:
+        cols.append(F.coalesce(F.col("in_window"), F.lit(0)).cast("bigint").alias("in_window"))
+    return out.select(*cols)
 
 
 def valid_polls(polls: DataFrame, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from fencewatch.schemas import FEED_FIELDS, FEED_SCHEMA
@@ -65,31 +66,37 @@ def read_feed(polls: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+# Landed responses: one JSON array file per poll under ``poll_id=<id>/``.
+LANDED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("poll_id", T.LongType())])
+
+
 def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
     """Read landed response files (each a JSON array of objects) as all-text rows.
 
-    The schema is declared, so absent fields read as NULL; malformed input
-    fails the job instead of being dropped.  ``poll_id`` comes from the file
-    name ``poll-<id>.json`` and ``row_no`` from the position in the array.
+    The schema is declared, so absent fields read as NULL and extra fields are
+    ignored rather than guessed; a malformed file fails the job with the
+    parser's error instead of being dropped.
     """
-    return with_file_keys(
-        spark.read.schema(FEED_SCHEMA).options(multiLine=True, mode="FAILFAST").json(path)
+    raw = spark.read.schema(LANDED_SCHEMA).options(multiLine=True, mode="FAILFAST").json(path)
+    return number_rows(raw)
+
+
+def stream_landed_json(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """The landed response files as a stream, oldest file first, one poll per micro-batch."""
+    return (
+        spark.readStream.schema(LANDED_SCHEMA)
+        .options(multiLine=True, mode="FAILFAST", maxFilesPerTrigger=files_per_trigger)
+        .json(path)
+        .select("poll_id", F.col("_metadata.file_path").alias("_file"), *FEED_FIELDS)
     )
 
 
-def with_file_keys(df: DataFrame) -> DataFrame:
-    """Add poll_id (from the file name) and row_no (position within the file).
+def number_rows(df: DataFrame) -> DataFrame:
+    """Add row_no, the position of each object within its poll's response file.
 
-    A JSON array file is read whole by one task in file order, so the
-    position is the rank of a monotonically increasing id within its file.
+    A JSON array file is read whole by one task in file order, so the position
+    is the rank of a monotonically increasing id within the poll.
     """
-    name = F.col("_metadata.file_name")
-    keyed = df.select(
-        F.regexp_extract(name, r"poll-([0-9]+)\.json", 1).cast("bigint").alias("poll_id"),
-        F.monotonically_increasing_id().alias("_seq"),
-        *FEED_FIELDS,
-    )
+    keyed = df.select("poll_id", F.monotonically_increasing_id().alias("_seq"), *FEED_FIELDS)
     order = Window.partitionBy("poll_id").orderBy("_seq")
-    return keyed.select(
-        "poll_id", (F.row_number().over(order) - 1).cast("int").alias("row_no"), *FEED_FIELDS
-    )
+    return keyed.select("poll_id", (F.row_number().over(order) - 1).cast("int").alias("row_no"), *FEED_FIELDS)
