@@ -106,22 +106,20 @@ def exact_orientation(a: Column, b: Column, d: Column, e: Column) -> Column:
 
 
 def orientation(edge: Column, px: Column, py: Column) -> Column:
-    """Sign of the point's side of the directed edge: 1 left, -1 right, 0 on the line."""
+    """Sign of the point's side of the directed edge: 1 left, -1 right, 0 on the line.
 
-    def body(v):
-        ab = v.a * v.b
-        de = v.d * v.e
-        c = ab - de
-        bound = F.lit(ORIENT_EPS) * (F.abs(ab) + F.abs(de))
-        return (
-            F.when(c > bound, F.lit(1))
-            .when(c < -bound, F.lit(-1))
-            .otherwise(exact_orientation(v.a, v.b, v.d, v.e))
-        )
-
-    return _let(
-        {"a": edge.x2 - edge.x1, "b": py - edge.y1, "d": edge.y2 - edge.y1, "e": px - edge.x1},
-        body,
+    The double formula decides unless it is within rounding error of zero;
+    only then is the exact computation evaluated.
+    """
+    a, b = edge.x2 - edge.x1, py - edge.y1
+    d, e = edge.y2 - edge.y1, px - edge.x1
+    ab, de = a * b, d * e
+    c = ab - de
+    bound = F.lit(ORIENT_EPS) * (F.abs(ab) + F.abs(de))
+    return (
+        F.when(c > bound, F.lit(1))
+        .when(c < -bound, F.lit(-1))
+        .otherwise(exact_orientation(a, b, d, e))
     )
 
 
@@ -161,25 +159,22 @@ def ring_bbox(ring: Column) -> dict[str, Column]:
 def _ring_scan(edges: Column, px: Column, py: Column) -> Column:
     """struct<on boolean, n int>: point on an edge of the ring; edges crossed by its +x ray.
 
-    The orientation is computed only for edges whose y-range holds the point,
-    the only ones that can touch or cross the ray.
+    Only edges whose y-range holds the point can touch or cross the ray, so
+    the ring is first cut down to those (usually a handful) with a cheap
+    comparison, and orientations are computed for them alone.
     """
+    near = F.filter(edges, lambda e: (py >= F.least(e.y1, e.y2)) & (py <= F.greatest(e.y1, e.y2)))
+    signed = F.transform(near, lambda e: F.struct(e.alias("e"), orientation(e, px, py).alias("s")))
 
-    def per_edge(e):
-        reach = (py >= F.least(e.y1, e.y2)) & (py <= F.greatest(e.y1, e.y2))
-        return F.struct(e.alias("e"), F.when(reach, orientation(e, px, py)).alias("s"))
+    def on(t):
+        return (t.s == 0) & (px >= F.least(t.e.x1, t.e.x2)) & (px <= F.greatest(t.e.x1, t.e.x2))
 
-    def step(acc, t):
-        e, s = t.e, t.s
-        on = (s == 0) & (px >= F.least(e.x1, e.x2)) & (px <= F.greatest(e.x1, e.x2))
-        crosses = ((e.y1 <= py) & (py < e.y2) & (s > 0)) | ((e.y2 <= py) & (py < e.y1) & (s < 0))
-        return F.struct(
-            (acc.on | F.coalesce(on, F.lit(False))).alias("on"),
-            (acc.n + F.when(F.coalesce(crosses, F.lit(False)), 1).otherwise(0)).alias("n"),
-        )
+    def crosses(t):
+        return ((t.e.y1 <= py) & (py < t.e.y2) & (t.s > 0)) | ((t.e.y2 <= py) & (py < t.e.y1) & (t.s < 0))
 
-    start = F.struct(F.lit(False).alias("on"), F.lit(0).alias("n"))
-    return F.aggregate(F.transform(edges, per_edge), start, step)
+    return _let({"t": signed}, lambda v: F.struct(
+        F.exists(v.t, on).alias("on"), F.size(F.filter(v.t, crosses)).alias("n")
+    ))
 
 
 def classify_point(redges: Column, px: Column, py: Column) -> Column:

@@ -86,12 +86,13 @@ def quarantine_rows(polls: DataFrame, rows: DataFrame) -> DataFrame:
     return out.where(F.col("reason").isNotNull()).dropDuplicates(["poll_id", "row_no", "reason"])
 
 
-def poll_summary(polls: DataFrame, rows: DataFrame) -> DataFrame:
+def poll_summary(polls: DataFrame, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per status-200 poll with rows: reasons (sorted broken rules) and in_window.
 
     in_window counts rows whose updated_at day lies in the poll's 17-day
-    window.  Two aggregations: per (poll, key), then per poll; both combine
-    map-side, so neither a hot key nor a large poll lands in one task.
+    window; ``keep`` carries poll metadata columns (e.g. landed_at) along.
+    Two aggregations: per (poll, key), then per poll; both combine map-side,
+    so neither a hot key nor a large poll lands in one task.
     """
     flagged = row_flags(read_feed(polls, rows)).withColumn(
         "_in", conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at")).cast("int")
@@ -101,12 +102,15 @@ def poll_summary(polls: DataFrame, rows: DataFrame) -> DataFrame:
         *[F.max(F.col(f).cast("int")).alias(f) for f in flags],
         F.sum(F.coalesce("_in", F.lit(0))).alias("_in"),
         (F.col("_key").isNotNull() & (F.min("row_no") != F.max("row_no"))).cast("int").alias("_repeated_key"),
+        *[F.max(c).alias(c) for c in keep],
     )
     per_poll = per_key.groupBy("poll_id").agg(
-        *[F.max(f).alias(f) for f in flags + ["_repeated_key"]], F.sum("_in").cast("bigint").alias("in_window")
+        *[F.max(f).alias(f) for f in flags + ["_repeated_key"]],
+        F.sum("_in").cast("bigint").alias("in_window"),
+        *[F.max(c).alias(c) for c in keep],
     )
     reasons = F.filter(F.array(*[F.when(F.col("_" + r) == 1, F.lit(r)) for r in RULES]), lambda r: r.isNotNull())
-    return per_poll.select("poll_id", reasons.alias("reasons"), "in_window")
+    return per_poll.select("poll_id", reasons.alias("reasons"), "in_window", *keep)
 
 
 def poll_reasons(polls: DataFrame, rows: DataFrame) -> DataFrame:

@@ -71,7 +71,12 @@ def _closed(rings: Column) -> Column:
 def zone_candidates(files: DataFrame) -> DataFrame:
     """Polygon features with their names; fails on other types or open rings."""
     shapes = zones_from_geojson(read_zone_features(files))
-    polygons = shapes.where(F.col("geom_type") == "Polygon")
+    kind = F.col("geom_type")
+    # The type check sits in the filter itself so that no plan can prune it.
+    is_polygon = F.when(kind.isin("Polygon", "LineString"), kind == "Polygon").otherwise(
+        F.raise_error(F.concat(F.lit("unsupported geometry type: "), F.coalesce(kind, F.lit("NULL"))))
+    )
+    polygons = shapes.where(is_polygon)
     return polygons.withColumn(
         "rings",
         F.when(_closed(F.col("rings")), F.col("rings")).otherwise(

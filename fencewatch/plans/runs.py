@@ -26,11 +26,16 @@ DATA_MAP_PREFIX = "https://maps.example.com/search/?api=1&query="
 
 
 def zones_table(spark: SparkSession, root: str, save: bool = False) -> DataFrame:
-    """The zones table built from the uploaded boundary files (optionally written)."""
+    """The zones table built from the uploaded boundary files.
+
+    With ``save`` it replaces the stored zones table; otherwise it is
+    checkpointed, so the several small steps of a spatial join (cell size,
+    size check, index) read it instead of parsing the GeoJSON again.
+    """
     zones = Z.load_zones(Tables(spark, root).boundary_files)
     if save:
         return Z.save_zones(zones, f"{work_root(spark)}/zones")
-    return zones
+    return zones.checkpoint(eager=True)
 
 
 def last_valid_poll(spark: SparkSession, root: str) -> int:

@@ -39,12 +39,14 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def _poll_checks(rows: DataFrame, polls: DataFrame) -> list:
-    """For each poll in a micro-batch (a handful at most), in landing order:
-    its metadata, whether it is valid, and how many rows lie in its window."""
-    these = polls.join(rows.select("poll_id").distinct(), "poll_id", "left_semi")
-    verdict = validation.validate_polls(these, rows, with_window=True).select("poll_id", "valid", "in_window")
-    found = these.join(verdict, "poll_id").collect()
+def _poll_checks(rows: DataFrame, polls: DataFrame) -> list[dict]:
+    """For each status-200 poll in a micro-batch (a handful at most), in
+    landing order: poll_id, landed_at, valid and in_window, in one job."""
+    summary = validation.poll_summary(polls, rows, keep=("landed_at",)).collect()
+    found = [
+        {"poll_id": r["poll_id"], "landed_at": r["landed_at"], "valid": not r["reasons"], "in_window": r["in_window"]}
+        for r in summary
+    ]
     return sorted(found, key=lambda r: (r["landed_at"], r["poll_id"]))
 
 
@@ -177,8 +179,7 @@ def run_poll_counts(spark: SparkSession, landing: str, polls: DataFrame, work: s
             F.count_distinct("incident_id").alias("distinct_ids"),
             F.sum(F.when(window, 1).otherwise(0)).cast("bigint").alias("in_window"),
         )
-        ids = rows.select("poll_id").distinct()
-        verdict = validation.validate_polls(polls.join(ids, "poll_id", "left_semi"), rows).select("poll_id", "valid")
+        verdict = validation.poll_summary(polls, rows).select("poll_id", (F.size("reasons") == 0).alias("valid"))
         write_batch(tally.join(verdict, "poll_id").select(*COUNTS_SCHEMA.fieldNames()), counts_dir, batch_id)
         rows.unpersist()
 
