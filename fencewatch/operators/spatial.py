@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fencewatch.functions import geometry as G
-from fencewatch.operators.common import broadcast_if_small
+from fencewatch.operators.common import broadcast_if_small, shared_column
 
 # Upper bound on index cells for broadcasting the zone side of the join.
 MAX_BROADCAST_CELLS = 500_000
@@ -96,22 +96,31 @@ def classify(
         .withColumn("_cy", F.floor(F.col("_py") / c))
     )
     joined = keyed.join(index, ["_cx", "_cy"], "left")
-    x, y = F.col("_px"), F.col("_py")
-
-    def hit(z):
-        cls = G.classify_point(z.redges, x, y)
-        return F.struct(
-            z.zone_name.alias("zone_name"),
-            cls.inside.alias("inside"),
-            cls.on_edge.alias("on_edge"),
-            F.when(cls.on_edge, G.is_vertex(z.rings, x, y)).otherwise(F.lit(False)).alias("on_vertex"),
+    return joined.select(*points.columns, _hits_column(index.schema["_cands"].dataType).alias("_hits"))
+
+
+def _hits_column(cands_type) -> Column:
+    """Per candidate zone in the row's cell: name, inside, on_edge, on_vertex."""
+
+    def build() -> Column:
+        x, y = F.col("_px"), F.col("_py")
+
+        def hit(z):
+            cls = G.classify_point(z.redges, x, y)
+            return F.struct(
+                z.zone_name.alias("zone_name"),
+                cls.inside.alias("inside"),
+                cls.on_edge.alias("on_edge"),
+                F.when(cls.on_edge, G.is_vertex(z.rings, x, y)).otherwise(F.lit(False)).alias("on_vertex"),
+            )
+
+        in_box = F.filter(
+            F.coalesce(F.col("_cands"), F.array().cast(cands_type)),
+            lambda z: (x >= z.xmin) & (x <= z.xmax) & (y >= z.ymin) & (y <= z.ymax),
         )
+        return F.transform(in_box, hit)
 
-    in_box = F.filter(
-        F.coalesce(F.col("_cands"), F.array().cast(index.schema["_cands"].dataType)),
-        lambda z: (x >= z.xmin) & (x <= z.xmax) & (y >= z.ymin) & (y <= z.ymax),
-    )
-    return joined.select(*points.columns, F.transform(in_box, hit).alias("_hits"))
+    return shared_column("zone_hits:" + cands_type.simpleString(), build)
 
 
 def containing_zones(hits: Column) -> Column:

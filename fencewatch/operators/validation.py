@@ -18,11 +18,12 @@ A poll with any other status than 200 is invalid with the reason ``status``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fencewatch.functions import parsing as P
 from fencewatch.operators import conform
+from fencewatch.operators.common import shared_column
 from fencewatch.schemas import TIME_FIELDS
 from fencewatch.sources.feed import read_feed
 
@@ -30,10 +31,8 @@ from fencewatch.sources.feed import read_feed
 RULES = ["bad_key", "bad_number", "bad_time", "null_key", "repeated_key"]
 
 
-def row_flags(feed: DataFrame) -> DataFrame:
-    """Add ``_key`` (the id as bigint) and one boolean per row-local rule."""
-    return feed.select(
-        "*",
+def _flag_columns() -> list[Column]:
+    return [
         P.parse_key(F.col("incident_id")).alias("_key"),
         F.col("incident_id").isNull().alias("_null_key"),
         P.key_unreadable(F.col("incident_id")).alias("_bad_key"),
@@ -43,7 +42,12 @@ def row_flags(feed: DataFrame) -> DataFrame:
             | P.coordinate_unreadable(F.col("longitude"))
             | P.int_unreadable(F.col("hour_of_day"))
         ).alias("_bad_number"),
-    )
+    ]
+
+
+def row_flags(feed: DataFrame) -> DataFrame:
+    """Add ``_key`` (the id as bigint) and one boolean per row-local rule."""
+    return feed.select("*", *shared_column("row_flags", _flag_columns))
 
 
 def repeated_keys(flagged: DataFrame) -> DataFrame:
