@@ -15,8 +15,9 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-
 # An incident id: optional sign and digits, surrounding spaces allowed.
 KEY_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
-# Decimal coordinate text: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Decimal coordinate text: optional sign, digits, optional fraction of at
+# most fifteen digits (the scale of decimal(18,15)).
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,15})?$"
 
 # Integer text for the hour of day.
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -33,7 +34,7 @@ def parse_time(c) -> Column:
     the microsecond; impossible dates such as February 30 are unreadable.
     """
     c = _col(c)
-    return F.when(c.rlike(TIME_PATTERN), F.regexp_replace(c, "T", " ").try_cast("timestamp_ntz"))
+    return F.when(c.rlike(TIME_PATTERN), F.translate(c, "T", " ").try_cast("timestamp_ntz"))
 
 
 def time_unreadable(c) -> Column:
@@ -61,8 +62,7 @@ def parse_coordinate(c) -> Column:
     digits does not fit and reads as NULL rather than being rounded.
     """
     c = _col(c)
-    fraction = F.coalesce(F.length(F.regexp_extract(c, r"\.([0-9]*)$", 1)), F.lit(0))
-    return F.when(c.rlike(DECIMAL_PATTERN) & (fraction <= 15), c.try_cast("decimal(18,15)"))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(18,15)"))
 
 
 def coordinate_unreadable(c) -> Column:

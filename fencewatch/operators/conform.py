@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fencewatch.functions import geometry as G
 from fencewatch.functions import parsing as P
+from fencewatch.operators.common import shared_column
 from fencewatch.schemas import INCIDENT_COLUMNS, STAGING_COLUMNS, TIME_FIELDS
 
 
@@ -47,8 +48,11 @@ def to_incidents(feed: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     doubles; their text is kept for display.  loaded_at defaults to the
     poll's landed_at.
     """
-    stamp = loaded_at if loaded_at is not None else F.col("landed_at")
-    return feed.select("poll_id", "row_no", *typed_columns(stamp))
+    if loaded_at is None:
+        columns = shared_column("incident_columns", lambda: typed_columns(F.col("landed_at")))
+    else:
+        columns = typed_columns(loaded_at)
+    return feed.select("poll_id", "row_no", *columns)
 
 
 def to_staging(feed: DataFrame) -> DataFrame:

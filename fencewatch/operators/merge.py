@@ -78,9 +78,11 @@ def upsert(target: DataFrame, batch: DataFrame, now: dt.datetime | Column | None
 def window_rows(polls: DataFrame, rows: DataFrame, valid_only: bool = True) -> DataFrame:
     """Typed rows of (valid) polls inside their poll's updated_at window, with landing order.
 
-    Copies of one row (same poll_id and row_no) are read once.
+    Copies of one row (same poll_id and row_no) carry the same load order and
+    values, so the merges below pick one of them without a separate
+    deduplication shuffle.
     """
-    feed = read_feed(polls, rows).dropDuplicates(["poll_id", "row_no"])
+    feed = read_feed(polls, rows)
     if valid_only:
         feed = feed.join(validation.valid_polls(polls, rows).select("poll_id"), "poll_id", "left_semi")
     feed = feed.where(conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at")))
@@ -123,7 +125,7 @@ def stale_overwrites(state: DataFrame, polls: DataFrame, rows: DataFrame) -> Dat
 
 def backfill_rows(polls: DataFrame, rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Typed rows of valid polls whose updated_at day lies in [start, end]; the last landed per id."""
-    feed = read_feed(polls, rows).dropDuplicates(["poll_id", "row_no"])
+    feed = read_feed(polls, rows)
     feed = feed.join(validation.valid_polls(polls, rows).select("poll_id"), "poll_id", "left_semi")
     day = F.to_date(P.parse_time(F.col("updated_at")))
     feed = feed.where((day >= F.lit(start)) & (day <= F.lit(end)))

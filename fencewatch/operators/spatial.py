@@ -152,8 +152,16 @@ def join_within(points: DataFrame, zones: DataFrame | ZoneIndex, location: str =
 
 def join_contains(points: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """As :func:`join_within`, with the point built from the stored decimal
-    longitude and latitude converted to doubles."""
-    hits = classify(points, zones, F.col("longitude").cast("double"), F.col("latitude").cast("double"), cell_size)
+    longitude and latitude converted to doubles.
+
+    The conversion goes through the decimal's text, which parses to the
+    nearest double; a direct decimal-to-double cast divides by a power of ten
+    and can land one unit in the last place away, moving a vertex point off
+    its vertex.
+    """
+    lon = F.col("longitude").cast("string").cast("double")
+    lat = F.col("latitude").cast("string").cast("double")
+    hits = classify(points, zones, lon, lat, cell_size)
     return hits.select(*points.columns, F.explode(containing_zones(F.col("_hits"))).alias("zone_name"))
 
 

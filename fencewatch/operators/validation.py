@@ -18,6 +18,9 @@ A poll with any other status than 200 is invalid with the reason ``status``.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +39,7 @@ def _flag_columns() -> list[Column]:
         P.parse_key(F.col("incident_id")).alias("_key"),
         F.col("incident_id").isNull().alias("_null_key"),
         P.key_unreadable(F.col("incident_id")).alias("_bad_key"),
-        F.exists(F.array(*[P.time_unreadable(F.col(c)) for c in TIME_FIELDS]), lambda b: b).alias("_bad_time"),
+        reduce(operator.or_, [P.time_unreadable(F.col(c)) for c in TIME_FIELDS]).alias("_bad_time"),
         (
             P.coordinate_unreadable(F.col("latitude"))
             | P.coordinate_unreadable(F.col("longitude"))
@@ -177,7 +180,7 @@ def cast_times(polls: DataFrame, rows: DataFrame) -> DataFrame:
         "poll_id",
         "row_no",
         *[P.parse_time(F.col(c)).alias(c) for c in TIME_FIELDS],
-        (~F.exists(F.array(*[P.time_unreadable(F.col(c)) for c in TIME_FIELDS]), lambda b: b)).alias("ok"),
+        (~reduce(operator.or_, [P.time_unreadable(F.col(c)) for c in TIME_FIELDS])).alias("ok"),
     )
 
 

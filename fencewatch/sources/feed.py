@@ -36,14 +36,19 @@ def header_fields(polls: DataFrame) -> DataFrame:
 
 
 def ok_polls(polls: DataFrame) -> DataFrame:
-    """Polls that returned data (status 200), with their parsed field list."""
+    """Polls that returned data (status 200), with one presence flag per feed field.
+
+    ``_has_<field>`` is true when the poll's header names the field; it is
+    computed once per poll, so rows only test a boolean.
+    """
+    fields = F.coalesce(header_names(F.col("fields_header")), F.array().cast("array<string>"))
     return polls.where(F.col("status_code") == 200).select(
         "poll_id",
         "feed_id",
         "requested_at",
         "landed_at",
         "fields_header",
-        F.coalesce(header_names(F.col("fields_header")), F.array().cast("array<string>")).alias("fields"),
+        *[F.array_contains(fields, f).alias("_has_" + f) for f in FEED_FIELDS],
     )
 
 
@@ -62,7 +67,7 @@ def read_feed(polls: DataFrame, rows: DataFrame) -> DataFrame:
         "feed_id",
         "requested_at",
         "landed_at",
-        *[F.when(F.array_contains("fields", f), F.col(f)).alias(f) for f in FEED_FIELDS],
+        *[F.when(F.col("_has_" + f), F.col(f)).alias(f) for f in FEED_FIELDS],
     )
 
 
