@@ -200,6 +200,14 @@ def is_vertex(rings: Column, px: Column, py: Column) -> Column:
     return F.exists(rings, lambda r: F.exists(r, lambda p: (p[0] == px) & (p[1] == py)))
 
 
+def is_edge_end(redges: Column, px: Column, py: Column) -> Column:
+    """True when the point equals an end point of any of the given edges."""
+    return F.exists(
+        redges,
+        lambda r: F.exists(r, lambda e: ((e.x1 == px) & (e.y1 == py)) | ((e.x2 == px) & (e.y2 == py))),
+    )
+
+
 def point(lon: Column, lat: Column) -> Column:
     """struct<x, y> with x = longitude and y = latitude; NULL if either is NULL."""
     return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(lon.alias("x"), lat.alias("y")))

@@ -27,6 +27,20 @@ def shared_column(name: str, build: Callable[[], Column]) -> Column:
     return _SHARED[name]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    Parsing and containment cost tens of microseconds per row and run in the
+    stage that scans the input.  Large inputs arrive in many splits and are
+    left alone; a small input held in one file would otherwise be processed
+    by a single task while the other cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 

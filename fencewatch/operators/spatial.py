@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fencewatch.functions import geometry as G
-from fencewatch.operators.common import broadcast_if_small, shared_column
+from fencewatch.operators.common import broadcast_if_small, shared_column, spread
 
 # Upper bound on index cells for broadcasting the zone side of the join.
 MAX_BROADCAST_CELLS = 500_000
@@ -43,15 +43,37 @@ def choose_cell_size(zones: DataFrame) -> float:
 
 
 def zone_index(zones: DataFrame, cell: float) -> DataFrame:
-    """(_cx, _cy, _cands): for each grid cell, the shapes of the zones whose box touches it."""
+    """(_cx, _cy, _cands): for each grid cell, the zones whose box touches it.
+
+    Each candidate keeps only the edges that can matter for a point in that
+    cell: those whose y-range meets the cell's y-range (only they can hold or
+    be crossed at the point's height) and that do not lie wholly left of the
+    cell (a ray cast towards +x never crosses them).  The even-odd parity and
+    the on-edge test over these edges equal those over all edges, and a point
+    walks a handful of edges instead of whole rings.  Cell bounds are exact:
+    the cell size is a power of two.
+    """
     c = F.lit(cell)
-    shape = F.struct("zone_name", "xmin", "xmax", "ymin", "ymax", "rings", "redges")
     cells = zones.withColumn("redges", G.rings_edges(F.col("rings"))).select(
-        shape.alias("shape"),
+        "zone_name",
+        "xmin",
+        "xmax",
+        "ymin",
+        "ymax",
+        "redges",
         F.explode(F.sequence(F.floor(F.col("xmin") / c), F.floor(F.col("xmax") / c))).alias("_cx"),
         F.sequence(F.floor(F.col("ymin") / c), F.floor(F.col("ymax") / c)).alias("_cys"),
-    ).select("_cx", F.explode("_cys").alias("_cy"), "shape")
-    return cells.groupBy("_cx", "_cy").agg(F.collect_list("shape").alias("_cands"))
+    ).select("*", F.explode("_cys").alias("_cy"))
+    lo_y, hi_y, lo_x = F.col("_cy") * c, (F.col("_cy") + 1) * c, F.col("_cx") * c
+    local = F.transform(
+        "redges",
+        lambda ring: F.filter(
+            ring,
+            lambda e: (F.greatest(e.y1, e.y2) >= lo_y) & (F.least(e.y1, e.y2) <= hi_y) & (F.greatest(e.x1, e.x2) >= lo_x),
+        ),
+    )
+    shape = F.struct("zone_name", "xmin", "xmax", "ymin", "ymax", local.alias("redges"))
+    return cells.groupBy("_cx", "_cy").agg(F.collect_list(shape).alias("_cands"))
 
 
 @dataclass(frozen=True)
@@ -90,7 +112,8 @@ def classify(
         index = broadcast_if_small(zone_index(zones, cell), MAX_BROADCAST_CELLS)
     c = F.lit(cell)
     keyed = (
-        points.withColumn("_px", px)
+        spread(points)
+        .withColumn("_px", px)
         .withColumn("_py", py)
         .withColumn("_cx", F.floor(F.col("_px") / c))
         .withColumn("_cy", F.floor(F.col("_py") / c))
@@ -111,7 +134,7 @@ def _hits_column(cands_type) -> Column:
                 z.zone_name.alias("zone_name"),
                 cls.inside.alias("inside"),
                 cls.on_edge.alias("on_edge"),
-                F.when(cls.on_edge, G.is_vertex(z.rings, x, y)).otherwise(F.lit(False)).alias("on_vertex"),
+                F.when(cls.on_edge, G.is_edge_end(z.redges, x, y)).otherwise(F.lit(False)).alias("on_vertex"),
             )
 
         in_box = F.filter(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from fencewatch.operators.common import spread
 from fencewatch.schemas import FEED_FIELDS, FEED_SCHEMA
 
 
@@ -60,7 +61,7 @@ def read_feed(polls: DataFrame, rows: DataFrame) -> DataFrame:
     request) so the planner broadcasts it; the row table is never shuffled.
     """
     meta = ok_polls(polls)
-    joined = rows.join(meta, "poll_id")
+    joined = spread(rows).join(meta, "poll_id")
     return joined.select(
         "poll_id",
         "row_no",
