@@ -28,12 +28,13 @@ def shared_column(name: str, build: Callable[[], Column]) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than cores.
+    """Spread a scanned table over all cores when it has fewer splits than cores.
 
     Parsing and containment cost tens of microseconds per row and run in the
     stage that scans the input.  Large inputs arrive in many splits and are
     left alone; a small input held in one file would otherwise be processed
-    by a single task while the other cores idle.
+    by a single task while the other cores idle.  Meant for plain scans: the
+    split count of a scan is known without running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

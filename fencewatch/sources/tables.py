@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fencewatch.operators.common import spread
+
 # Tables of one data set: landed polls and their rows, uploaded boundary
 # files, the stored state, the sent ledger, shortener replies and receipts.
 TABLE_NAMES = [
@@ -23,9 +25,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are parsed or located one by one.
+ROW_HEAVY = {"feed_rows", "incident_state"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored Parquet table; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan one stored Parquet table; filters and projections reach the scan.
+
+    A row-heavy table stored in fewer splits than the session has cores is
+    spread over all of them, so per-row parsing and containment do not run in
+    one task; large tables are read as they are.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in ROW_HEAVY else df
 
 
 class Tables:

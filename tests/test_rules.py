@@ -49,6 +49,7 @@ def state_rows(spark, rows):
 
 
 def test_upsert_last_load_wins(spark):
+    # Made-up stored rows and batch for the test.
     old = dt.datetime(2024, 1, 1)
     target = state_rows(spark, [
         {"incident_id": 1, "incident_description": "A", "updated_at": dt.datetime(2024, 2, 1), "loaded_at": old},
@@ -77,6 +78,7 @@ def test_bad_batch_is_rejected(spark):
 
 
 def test_message_text(spark):
+    # Made-up incidents for the test, including a long description with an emoji.
     df = spark.createDataFrame(
         [
             (42, "C-0000042", dt.datetime(2024, 1, 10, 8, 30), None, "7 MAIN ST", "https://s.example/4-2"),
@@ -127,6 +129,7 @@ BIG = "[[[0,0],[4,0],[4,4],[0,4],[0,0]]]"
 
 
 def test_zone_versions_and_names(spark):
+    # Made-up boundary uploads: a redrawn "Park", an outline and an unnamed file.
     files = boundary(spark, [
         ("a.geojson", dt.datetime(2023, 1, 1), '{"type": "FeatureCollection", "features": [%s, %s]}' % (
             feature("Park", SQUARE), feature("Line", "[[0,0],[1,1],[0,0]]", "LineString"))),

@@ -14,6 +14,7 @@ HEADER = '["incident_id","case_number","incident_datetime","updated_at","created
 
 
 def obj(i, upd, lat="33.5", lon="-84.5", when="2024-03-01T08:00:00.000"):
+    """A made-up feed object for the test."""
     return {"incident_id": str(i), "case_number": f"C-{i}", "incident_datetime": when, "updated_at": upd,
             "created_at": "2024-03-01T09:00:00.000", "latitude": lat, "longitude": lon, "address_1": f"{i} MAIN ST"}
 
