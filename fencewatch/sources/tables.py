@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fencewatch.operators.common import spread
 
@@ -84,3 +85,25 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def init_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Create the stored tables as empty typed Parquet tables where absent.
+
+    A first run then reads empty ``incidents``, ``sent_ledger`` and
+    ``staging`` tables instead of failing; existing tables are left as they
+    are (write mode ``ignore``).  Returns the path of each table.
+    """
+    from fencewatch.schemas import INCIDENT_SCHEMA, LEDGER_SCHEMA, STAGING_COLUMNS
+
+    staging = T.StructType([f for f in INCIDENT_SCHEMA.fields if f.name in STAGING_COLUMNS])
+    staging = T.StructType(
+        [T.StructField(f.name, T.StringType()) if f.name in ("incident_datetime", "created_at", "updated_at", "location")
+         else f for f in staging.fields]
+    )
+    paths = {}
+    for name, schema in (("incidents", INCIDENT_SCHEMA), ("sent_ledger", LEDGER_SCHEMA), ("staging", staging)):
+        path = f"{folder.rstrip('/')}/{name}"
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        paths[name] = path
+    return paths

@@ -14,6 +14,7 @@ in those batch folders in the shared work area, never in driver memory.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,11 +108,8 @@ def run_alert_stream(
             window = conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at"))
             typed = conform.to_incidents(feed.where(window)).drop("poll_id", "row_no")
             typed = typed.withColumn("loaded_at", P.ntz(meta["landed_at"]))
-            write_batch(typed, delta_dir, bid)
-            earlier = finished_batches(spark, delta_dir, bid)
-            done = finished_batches(spark, delta_dir, bid + 1)[-1]
-            fresh = spark.read.schema(INCIDENT_SCHEMA).parquet(done)
-            candidates = merge.upsert(state, fresh, meta["landed_at"]) if not earlier else fresh
+            first_cycle = not finished_batches(spark, delta_dir, bid)
+            candidates = merge.upsert(state, typed, meta["landed_at"]) if first_cycle else typed
             sent = ledger.select("incident_id").unionByName(
                 read_batches(spark, announced_dir, OUTBOX_STREAM_SCHEMA, bid).select("incident_id")
             )
@@ -119,7 +117,12 @@ def run_alert_stream(
             out = alerts.outbox(rendered).select(
                 "*", F.lit(meta["poll_id"]).cast("bigint").alias("poll_id"), P.ntz(meta["landed_at"]).alias("announced_at")
             )
-            write_batch(out, announced_dir, bid)
+            # The state delta and the announcements depend only on the batch,
+            # so the two writes run as concurrent jobs.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                writes = [pool.submit(write_batch, typed, delta_dir, bid), pool.submit(write_batch, out, announced_dir, bid)]
+                for w in writes:
+                    w.result()
         rows.unpersist()
 
     _run(stream_landed_json(spark, landing), handle, f"{work}/checkpoint")

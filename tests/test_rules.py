@@ -165,3 +165,17 @@ def test_wkt_number_text():
     assert number_text(-93.29632717967331) == "-93.29632717967331"
     assert description_form("  straße   theft ") == "STRASSE THEFT"
     assert description_form("   ") is None
+
+
+def test_init_tables_creates_empty_typed_tables(spark):
+    import tempfile
+
+    from fencewatch.sources.tables import init_tables
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = init_tables(spark, folder)
+    incidents = spark.read.parquet(paths["incidents"])
+    assert incidents.count() == 0 and incidents.schema == INCIDENT_SCHEMA
+    assert spark.read.parquet(paths["staging"]).schema["incident_datetime"].dataType.simpleString() == "string"
+    init_tables(spark, folder)
+    assert spark.read.parquet(paths["sent_ledger"]).count() == 0
