@@ -251,8 +251,12 @@ def run_windowed_zone_counts(
         counted = F.col("incident_datetime").isNotNull()
         if mark is not None:
             counted = counted & (F.col("incident_datetime") >= P.ntz(mark - delay))
-        write_batch(fresh.select(*FIRSTS_SCHEMA.fieldNames()[:-1], counted.alias("counted")), firsts_dir, batch_id)
-        write_batch(typed.agg(F.max("incident_datetime").alias("max_time")), mark_dir, batch_id)
+        firsts = fresh.select(*FIRSTS_SCHEMA.fieldNames()[:-1], counted.alias("counted"))
+        latest = typed.agg(F.max("incident_datetime").alias("max_time"))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [pool.submit(write_batch, firsts, firsts_dir, batch_id), pool.submit(write_batch, latest, mark_dir, batch_id)]
+            for w in writes:
+                w.result()
         rows.unpersist()
 
     _run(stream_landed_json(spark, landing), handle, f"{work}/checkpoint")
