@@ -5,8 +5,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from fencewatch.schemas import INCIDENT_SCHEMA, LEDGER_SCHEMA
 from fencewatch.streaming import jobs
 
