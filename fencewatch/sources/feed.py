@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-from fencewatch.schemas import FEED_FIELDS, FEED_SCHEMA
+from fencewatch.schemas import FEED_FIELDS
 
 
 def header_names(header: Column) -> Column:
@@ -72,36 +71,44 @@ def read_feed(polls: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 # Landed responses: one JSON array file per poll under ``poll_id=<id>/``.
-LANDED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("poll_id", T.LongType())])
+LANDED_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("poll_id", T.LongType())])
 
+# One response body: an array of objects whose values are all read as text.
+RESPONSE_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
-def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed response files (each a JSON array of objects) as all-text rows.
 
-    The schema is declared, so absent fields read as NULL and extra fields are
-    ignored rather than guessed; a malformed file fails the job with the
-    parser's error instead of being dropped.
+def parse_responses(files: DataFrame) -> DataFrame:
+    """One all-text row per object of each landed response file.
+
+    ``files`` has the whole file text in ``value`` and its ``poll_id``.  The
+    text is parsed with a declared schema (objects as maps of text values),
+    so fields absent from an object read as NULL and fields beyond the
+    twenty feed fields are kept in ``extra_fields``; row_no is the object's
+    position in the array.  A response that is not a JSON array of objects
+    fails the job with the parser's error.
     """
-    raw = spark.read.schema(LANDED_SCHEMA).options(multiLine=True, mode="FAILFAST").json(path)
-    return number_rows(raw)
+    objects = F.from_json("value", RESPONSE_SCHEMA, {"mode": "FAILFAST"})
+    exploded = files.select("poll_id", F.posexplode(objects).alias("row_no", "obj"))
+    known = F.array(*[F.lit(f) for f in FEED_FIELDS])
+    return exploded.select(
+        "poll_id",
+        F.col("row_no").cast("int").alias("row_no"),
+        *[F.col("obj")[f].alias(f) for f in FEED_FIELDS],
+        F.map_filter("obj", lambda k, v: ~F.array_contains(known, k)).alias("extra_fields"),
+    )
+
+
+def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed response files (each a JSON array of objects) as all-text rows."""
+    files = spark.read.format("text").option("wholetext", True).schema(LANDED_FILE_SCHEMA).load(path)
+    return parse_responses(files)
 
 
 def stream_landed_json(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landed response files as a stream, oldest file first, one poll per micro-batch."""
+    """The landed response files as a stream of whole files, oldest first, one per micro-batch."""
     return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .options(multiLine=True, mode="FAILFAST", maxFilesPerTrigger=files_per_trigger)
-        .json(path)
-        .select("poll_id", F.col("_metadata.file_path").alias("_file"), *FEED_FIELDS)
+        spark.readStream.format("text")
+        .schema(LANDED_FILE_SCHEMA)
+        .options(wholetext=True, maxFilesPerTrigger=files_per_trigger)
+        .load(path)
     )
-
-
-def number_rows(df: DataFrame) -> DataFrame:
-    """Add row_no, the position of each object within its poll's response file.
-
-    A JSON array file is read whole by one task in file order, so the position
-    is the rank of a monotonically increasing id within the poll.
-    """
-    keyed = df.select("poll_id", F.monotonically_increasing_id().alias("_seq"), *FEED_FIELDS)
-    order = Window.partitionBy("poll_id").orderBy("_seq")
-    return keyed.select("poll_id", (F.row_number().over(order) - 1).cast("int").alias("row_no"), *FEED_FIELDS)

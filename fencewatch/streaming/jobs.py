@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from fencewatch.functions import parsing as P
 from fencewatch.operators import alerts, conform, merge, spatial, validation
 from fencewatch.schemas import INCIDENT_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
-from fencewatch.sources.feed import number_rows, read_feed, stream_landed_json
+from fencewatch.sources.feed import parse_responses, read_feed, stream_landed_json
 from fencewatch.streaming.folders import finished_batches, read_batches, write_batch
 
 
@@ -98,7 +98,7 @@ def run_alert_stream(
     links = alerts.best_links(short_links).checkpoint(eager=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = number_rows(batch.drop("_file")).persist()
+        rows = parse_responses(batch).persist()
         for k, meta in enumerate(_poll_checks(rows, polls)):
             if not meta["valid"] or not meta["in_window"]:
                 continue
@@ -174,7 +174,7 @@ def run_poll_counts(spark: SparkSession, landing: str, polls: DataFrame, work: s
     counts_dir = f"{work}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = number_rows(batch.drop("_file")).persist()
+        rows = parse_responses(batch).persist()
         meta = polls.select("poll_id", "requested_at")
         window = conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at"))
         tally = rows.join(meta, "poll_id").groupBy("poll_id").agg(
@@ -235,7 +235,7 @@ def run_windowed_zone_counts(
     firsts_dir, mark_dir = f"{work}/firsts", f"{work}/mark"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = number_rows(batch.drop("_file")).persist()
+        rows = parse_responses(batch).persist()
         ids = rows.select("poll_id").distinct()
         these = polls.join(ids, "poll_id", "left_semi")
         good = validation.valid_polls(these, rows).select("poll_id")

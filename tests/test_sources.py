@@ -21,6 +21,7 @@ def test_landed_json_positions_and_absent_fields(spark):
     rows = sorted(read_landed_json(spark, folder).collect(), key=lambda r: r.row_no)
     assert [(r.poll_id, r.row_no, r.incident_id) for r in rows] == [(7, 0, "1"), (7, 1, "2"), (7, 2, "3")]
     assert rows[0].latitude == "33.5" and rows[1].latitude is None and rows[1].zip == "01234"
+    assert rows[1].extra_fields == {"extra": "x"} and rows[0].extra_fields == {}
 
 
 def test_landed_json_malformed_fails(spark):
