@@ -134,12 +134,11 @@ def current_incidents(spark: SparkSession, work: str, state: DataFrame) -> DataF
     deltas = finished_batches(spark, f"{work}/state")
     if not deltas:
         return state
-    order = F.struct(F.col("_bid").alias("landed_at"), F.lit(0).cast("bigint").alias("poll_id"))
-    loads = spark.read.schema(INCIDENT_SCHEMA).parquet(*deltas).withColumn(
-        "_bid", F.regexp_extract(F.input_file_name(), r"batch=([0-9]+)", 1).cast("bigint")
+    loads = spark.read.schema(INCIDENT_SCHEMA).parquet(*deltas).select(
+        "*", F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("bigint").alias("_order")
     )
-    base = state.withColumn("_order", F.struct(F.lit(-1).cast("bigint").alias("landed_at"), F.lit(0).cast("bigint").alias("poll_id")))
-    rows = base.unionByName(loads.withColumn("_order", order).drop("_bid"))
+    # Stored rows come before every batch; later batches replace earlier ones.
+    rows = state.withColumn("_order", F.lit(-1).cast("bigint")).unionByName(loads)
     value = F.struct(*[c for c in INCIDENT_SCHEMA.fieldNames() if c != "incident_id"])
     merged = rows.groupBy("incident_id").agg(F.max_by(value, "_order").alias("_v"))
     return merged.select("incident_id", "_v.*")

@@ -69,6 +69,8 @@ def test_alert_stream_restart_and_rules(spark):
     assert again == first
     current = {r.incident_id: r for r in jobs.current_incidents(spark, work, state).collect()}
     assert set(current) == {1, 2, 4} and float(current[1].latitude) == 33.6
+    sent = {r.incident_id: r.sent_at for r in jobs.ledger_after_stream(spark, work, ledger).collect()}
+    assert set(sent) == {1, 2, 4} and sent[2] == polls.where("poll_id = 3").first().landed_at
 
 
 def test_poll_counts_restart(spark):
