@@ -73,3 +73,28 @@ def in_poll_window(updated: Column, requested_at: Column, back: int = 14, ahead:
     start, end = P.day_window(F.to_date(requested_at), back, ahead)
     day = F.to_date(updated)
     return (day >= start) & (day <= end)
+
+
+def updated_between(feed: DataFrame, start, end) -> DataFrame:
+    """Rows whose updated_at falls on a calendar day from ``start`` to ``end``, inclusive.
+
+    The end day counts to its last microsecond; rows with a NULL or
+    unreadable updated_at are left out.  Adds ``_updated`` (the parsed time).
+    """
+    updated = P.parse_time(F.col("updated_at"))
+    day = F.to_date(updated)
+    return feed.withColumn("_updated", updated).where((day >= F.lit(start)) & (day <= F.lit(end)))
+
+
+def recent(feed: DataFrame, as_of, back: int = 14, ahead: int = 2) -> DataFrame:
+    """Rows in the rolling extract window around ``as_of`` (a date), with its bounds.
+
+    The window runs from ``back`` days before to ``ahead`` days after, both
+    inclusive: 17 calendar days by default.
+    """
+    import datetime as dt
+
+    start, end = as_of - dt.timedelta(days=back), as_of + dt.timedelta(days=ahead)
+    return updated_between(feed, start, end).select(
+        "*", F.lit(start).alias("window_start"), F.lit(end).alias("window_end")
+    )

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencewatch.functions import parsing as P
 from fencewatch.operators import alerts, conform, merge, reports as R, spatial, validation, zones as Z
 from fencewatch.plans.runs import DATA_MAP_PREFIX, final_state, zones_table
 from fencewatch.sources import feed as FD
@@ -51,19 +50,17 @@ def updated_between(
 ) -> DataFrame:
     """Status-200 rows whose updated_at falls on a day from start to end inclusive."""
     t = Tables(spark, root)
-    feed = FD.read_feed(t.feed_polls, t.feed_rows)
-    upd = P.parse_time(F.col("updated_at"))
-    day = F.to_date(upd)
-    return feed.select("poll_id", "row_no", "incident_id", upd.alias("updated_at")).where(
-        (day >= F.lit(start)) & (day <= F.lit(end))
-    )
+    rows = conform.updated_between(FD.read_feed(t.feed_polls, t.feed_rows), start, end)
+    return rows.select("poll_id", "row_no", "incident_id", F.col("_updated").alias("updated_at"))
 
 
 def recent_window(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
     """Rows in the rolling extract window: 14 days before to 2 days after ``as_of``."""
-    start, end = as_of - dt.timedelta(days=14), as_of + dt.timedelta(days=2)
-    rows = updated_between(spark, root, start, end)
-    return rows.select("*", F.lit(start).alias("window_start"), F.lit(end).alias("window_end"))
+    t = Tables(spark, root)
+    rows = conform.recent(FD.read_feed(t.feed_polls, t.feed_rows), as_of)
+    return rows.select(
+        "poll_id", "row_no", "incident_id", F.col("_updated").alias("updated_at"), "window_start", "window_end"
+    )
 
 
 def late_window_rows(spark: SparkSession, root: str) -> DataFrame:
