@@ -24,7 +24,7 @@ from fencewatch.functions import parsing as P
 from fencewatch.operators import alerts, conform, merge, spatial, validation
 from fencewatch.schemas import INCIDENT_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 from fencewatch.sources.feed import parse_responses, read_feed, stream_landed_json
-from fencewatch.streaming.folders import finished_batches, read_batches, write_batch
+from fencewatch.streaming.folders import COMPACT_EVERY, compact, finished_batches, read_batches, write_batch
 
 
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -74,6 +74,7 @@ def run_alert_stream(
     short_links: DataFrame,
     work: str,
     prefix: str = alerts.MAP_PREFIX,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the alerting cycle over every landed poll, the ledger acting as memory.
 
@@ -88,7 +89,9 @@ def run_alert_stream(
     state.  The state itself is kept as the stored table plus one delta
     folder of typed rows per batch (read with :func:`current_incidents`).
     Each batch's announcements go to one ``announced`` folder that is both
-    that run's outbox and its addition to the ledger (sent_at = landed_at).
+    that run's outbox and its addition to the ledger (sent_at = landed_at);
+    every ``compact_every`` batches those folders are compacted, so a batch
+    reads a bounded number of them however long the stream runs.
 
     Returns every announcement: the outbox fields plus poll_id and
     announced_at.
@@ -109,6 +112,7 @@ def run_alert_stream(
             typed = conform.to_incidents(feed.where(window)).drop("poll_id", "row_no")
             typed = typed.withColumn("loaded_at", P.ntz(meta["landed_at"]))
             first_cycle = not finished_batches(spark, delta_dir, bid)
+            compact(spark, announced_dir, OUTBOX_STREAM_SCHEMA, bid, compact_every)
             candidates = merge.upsert(state, typed, meta["landed_at"]) if first_cycle else typed
             sent = ledger.select("incident_id").unionByName(
                 read_batches(spark, announced_dir, OUTBOX_STREAM_SCHEMA, bid).select("incident_id")
@@ -216,6 +220,7 @@ def run_windowed_zone_counts(
     zones: DataFrame,
     work: str,
     delay: dt.timedelta = dt.timedelta(days=30),
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Daily counts of newly seen incidents per zone, dropping those too late for their day.
 
@@ -228,12 +233,15 @@ def run_windowed_zone_counts(
 
     Per micro-batch the job writes the incidents it saw first (with whether
     they count) and its latest time, so the seen set and the watermark
-    survive restarts and a replayed batch rewrites only its own folders.
+    survive restarts and a replayed batch rewrites only its own folders;
+    both are compacted every ``compact_every`` batches.
     The zone join runs once over the counted first rows.
     """
     firsts_dir, mark_dir = f"{work}/firsts", f"{work}/mark"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        for table, schema in ((firsts_dir, FIRSTS_SCHEMA), (mark_dir, MARK_SCHEMA)):
+            compact(spark, table, schema, batch_id, compact_every)
         rows = parse_responses(batch).persist()
         ids = rows.select("poll_id").distinct()
         these = polls.join(ids, "poll_id", "left_semi")

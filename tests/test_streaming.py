@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from fencewatch.schemas import INCIDENT_SCHEMA, LEDGER_SCHEMA
-from fencewatch.streaming import jobs
+from fencewatch.streaming import folders, jobs
 
 HEADER = '["incident_id","case_number","incident_datetime","updated_at","created_at","latitude","longitude","address_1"]'
 
@@ -93,3 +93,44 @@ def test_windowed_counts_first_row_only(spark):
     # Incidents 1 and 4 are first seen inside the square; 2 was first seen outside it.
     assert [(r.zone_name, r.day, r.incidents) for r in out] == [("Square", dt.date(2024, 3, 1), 2)]
     assert sorted(jobs.run_windowed_zone_counts(spark, landing, polls, zones, work).collect()) == out
+
+
+def test_compaction_keeps_every_row(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    schema = "bid bigint, v string"
+    for bid in range(10):
+        folders.write_batch(spark.createDataFrame([(bid, f"r{bid}"), (bid, None)], schema), table, bid)
+
+    def rows(before):
+        return sorted((tuple(r) for r in folders.read_batches(spark, table, schema, before).collect()), key=repr)
+
+    plain = {b: rows(b) for b in (None, 3, 6, 10)}
+    # Too few new folders: nothing is written.
+    assert not folders.compact(spark, table, schema, 2, every=3)
+    assert folders.compact(spark, table, schema, 4, every=3)
+    # A replayed batch finds its compaction done; the next needs three new folders.
+    assert not folders.compact(spark, table, schema, 4, every=3)
+    assert not folders.compact(spark, table, schema, 6, every=3)
+    assert folders.compact(spark, table, schema, 7, every=3)
+    # A compaction that never finished is ignored by readers and by later compactions.
+    spark.createDataFrame([(99, "partial")], schema).write.parquet(folders.compact_path(table, 9) + "/part")
+    assert {b: rows(b) for b in plain} == plain
+    assert rows(3) == sorted(((b, v) for b in range(3) for v in (f"r{b}", None)), key=repr)
+    # Readers bounded below a compaction read the older one plus batch folders.
+    assert len(folders._sources(spark, table, 6)[1]) == 3
+    assert len(folders._sources(spark, table, None)[1]) == 4
+
+
+def test_streams_equal_with_compaction(spark):
+    folder, landing, polls, zones = setup(spark)
+    state = spark.createDataFrame([], INCIDENT_SCHEMA)
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    links = spark.createDataFrame([], "long_url string, short_url string, fetched_at timestamp_ntz")
+    work = os.path.join(folder, "alerts")
+    out = jobs.run_alert_stream(spark, landing, polls, state, ledger, zones, links, work, compact_every=1)
+    assert sorted((r.incident_id, r.poll_id) for r in out.collect()) == [(1, 1), (2, 3), (4, 3)]
+    assert any(n.startswith("compact=") for n in os.listdir(os.path.join(work, "announced")))
+    windowed = os.path.join(folder, "windowed")
+    counts = jobs.run_windowed_zone_counts(spark, landing, polls, zones, windowed, compact_every=1)
+    assert [(r.zone_name, r.day, r.incidents) for r in counts.collect()] == [("Square", dt.date(2024, 3, 1), 2)]
+    assert any(n.startswith("compact=") for n in os.listdir(os.path.join(windowed, "firsts")))
