@@ -9,7 +9,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def job(name):
-    return getattr(reports, name, None) or getattr(runs, name)
+    return getattr(reports, name + "_job", None) or getattr(reports, name, None) or getattr(runs, name)
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
