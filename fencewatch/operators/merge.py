@@ -50,18 +50,24 @@ def check_keys(batch: DataFrame) -> None:
         raise ValueError(f"batch breaks the incident_id key: {shown}")
 
 
-def merge_latest(state: DataFrame, loads: DataFrame) -> DataFrame:
+def merge_latest(state: DataFrame, loads: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The state after applying ``loads`` in their load order.
 
     ``loads`` has the stored columns plus ``_order`` (struct of landed_at and
     poll_id); for each id the row with the greatest order wins, and a stored
     row only survives when no load carries its id.
+
+    With ``columns``, only incident_id and those stored columns are carried
+    and returned.  The winning row is picked by a struct of the carried
+    columns, which the optimizer cannot narrow afterwards, so a report that
+    needs a few columns passes them here and both scans read only those.
     """
-    stored = state.select(*INCIDENT_COLUMNS, _stored_order().alias("_order"))
-    rows = stored.unionByName(loads.select(*INCIDENT_COLUMNS, "_order"))
-    value = F.struct(*[c for c in INCIDENT_COLUMNS if c != "incident_id"])
+    carried = ["incident_id"] + [c for c in INCIDENT_COLUMNS[1:] if columns is None or c in columns]
+    stored = state.select(*carried, _stored_order().alias("_order"))
+    rows = stored.unionByName(loads.select(*carried, "_order"))
+    value = F.struct(*carried[1:])
     merged = rows.groupBy("incident_id").agg(F.max_by(value, F.col("_order")).alias("_v"))
-    return merged.select("incident_id", *[F.col("_v." + c).alias(c) for c in INCIDENT_COLUMNS[1:]])
+    return merged.select("incident_id", *[F.col("_v." + c).alias(c) for c in carried[1:]])
 
 
 def upsert(target: DataFrame, batch: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
@@ -91,17 +97,24 @@ def window_rows(polls: DataFrame, rows: DataFrame, valid_only: bool = True) -> D
     return typed.join(meta, "poll_id").withColumn("_order", _order(F.col("_landed_at"), F.col("poll_id")))
 
 
-def replay_state(state: DataFrame, polls: DataFrame, rows: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def replay_state(
+    state: DataFrame,
+    polls: DataFrame,
+    rows: DataFrame,
+    as_of: dt.datetime | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """Apply every valid landed poll, in landing order, to the stored state.
 
     Only rows inside their poll's 17-day updated_at window count; loaded_at
     is the poll's landed_at.  With ``as_of``, only polls landed at or before
     it apply.  Each id takes the row of the last applied poll holding it,
-    else keeps its stored row.
+    else keeps its stored row.  ``columns`` narrows the result as in
+    :func:`merge_latest`.
     """
     if as_of is not None:
         polls = polls.where(F.col("landed_at") <= P.ntz(as_of))
-    return merge_latest(state, window_rows(polls, rows))
+    return merge_latest(state, window_rows(polls, rows), columns)
 
 
 def stale_overwrites(state: DataFrame, polls: DataFrame, rows: DataFrame) -> DataFrame:

@@ -208,62 +208,62 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boundary_points(spark: SparkSession, root: str) -> DataFrame:
-    final = final_state(spark, root).select("incident_id", "location")
+    final = final_state(spark, root, ["location"])
     pairs = spatial.boundary_pairs(final, zones_table(spark, root))
     return pairs.select("incident_id", "zone_name", "on_vertex")
 
 
 def unzoned_incidents(spark: SparkSession, root: str) -> DataFrame:
-    return R.unzoned_incidents(final_state(spark, root), zones_table(spark, root))
+    return R.unzoned_incidents(final_state(spark, root, ["location"]), zones_table(spark, root))
 
 
 def zone_incident_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.zone_incident_counts(final_state(spark, root), zones_table(spark, root))
+    return R.zone_incident_counts(final_state(spark, root, ["incident_datetime", "location"]), zones_table(spark, root))
 
 
 def zone_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.zone_daily_counts(final_state(spark, root), zones_table(spark, root))
+    return R.zone_daily_counts(final_state(spark, root, ["incident_datetime", "location"]), zones_table(spark, root))
 
 
 def zone_type_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.zone_type_counts(final_state(spark, root), zones_table(spark, root))
+    return R.zone_type_counts(final_state(spark, root, ["incident_type_primary", "location"]), zones_table(spark, root))
 
 
 def latest_per_zone(spark: SparkSession, root: str) -> DataFrame:
-    return R.latest_per_zone(final_state(spark, root), zones_table(spark, root))
+    return R.latest_per_zone(final_state(spark, root, ["incident_datetime", "location"]), zones_table(spark, root))
 
 
 def zone_overlap_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.zone_overlap_counts(final_state(spark, root), zones_table(spark, root))
+    return R.zone_overlap_counts(final_state(spark, root, ["location"]), zones_table(spark, root))
 
 
 def zone_version_diff(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return R.zone_version_diff(final_state(spark, root), Z.replaced_zones(t.boundary_files))
+    return R.zone_version_diff(final_state(spark, root, ["location"]), Z.replaced_zones(t.boundary_files))
 
 
 def top_locations(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_locations(final_state(spark, root))
+    return R.top_locations(final_state(spark, root, ["latitude", "longitude"]))
 
 
 def hour_day_profile(spark: SparkSession, root: str) -> DataFrame:
-    return R.hour_day_profile(final_state(spark, root))
+    return R.hour_day_profile(final_state(spark, root, ["day_of_week", "hour_of_day"]))
 
 
 def description_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.description_counts(final_state(spark, root))
+    return R.description_counts(final_state(spark, root, ["incident_description"]))
 
 
 def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_delay_quantiles(final_state(spark, root))
+    return R.approx_delay_quantiles(final_state(spark, root, ["incident_datetime", "created_at", "parent_incident_type"]))
 
 
 def delivery_latency(spark: SparkSession, root: str) -> DataFrame:
-    return R.delivery_latency(final_state(spark, root), Tables(spark, root).delivery_receipts)
+    return R.delivery_latency(final_state(spark, root, ["created_at"]), Tables(spark, root).delivery_receipts)
 
 
 def ledger_drift(spark: SparkSession, root: str) -> DataFrame:
-    return R.ledger_drift(Tables(spark, root).sent_ledger, final_state(spark, root))
+    return R.ledger_drift(Tables(spark, root).sent_ledger, final_state(spark, root, R.DRIFT_COLUMNS))
 
 
 def state_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -95,10 +95,14 @@ def replay_state(spark: SparkSession, root: str, as_of: dt.datetime | None = Non
     return write_version(final.select(*INCIDENT_COLUMNS), f"{work_root(spark)}/final_incidents")
 
 
-def final_state(spark: SparkSession, root: str) -> DataFrame:
-    """The final state (replay of every landed poll), computed without writing."""
+def final_state(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The final state (replay of every landed poll), computed without writing.
+
+    ``columns`` limits it to incident_id and the stored columns a report
+    reads, so the scans of the stored state and the feed read only those.
+    """
     t = Tables(spark, root)
-    return merge.replay_state(t.incident_state, t.feed_polls, t.feed_rows)
+    return merge.replay_state(t.incident_state, t.feed_polls, t.feed_rows, columns=columns)
 
 
 def backfill_load(
