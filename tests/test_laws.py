@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fencewatch.operators import alerts, spatial
 from fencewatch.operators import zones as Z
+from fencewatch.plans import runs
 from fencewatch.sources.tables import Tables
 
 PREFIX = "https://maps.example.com/search/?api=1&query="
@@ -43,3 +44,13 @@ def test_record_sent_then_rerun_adds_nothing(spark, data_dir, sf):
     added = first.collect()
     assert not {r.incident_id for r in added} & {r.incident_id for r in t.sent_ledger.select("incident_id").collect()}
     assert new_rows(t.sent_ledger.unionByName(first)).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_narrowed_replay_equals_full_replay(spark, data_dir, sf):
+    root = f"{data_dir}/{sf}"
+    cols = ["incident_datetime", "location", "hour_of_day", "day_of_week"]
+    full = runs.final_state(spark, root).select("incident_id", *cols)
+    narrow = runs.final_state(spark, root, cols)
+    assert narrow.columns == ["incident_id", *cols]
+    assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
