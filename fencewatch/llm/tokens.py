@@ -10,7 +10,10 @@ documents, without reading the rest.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,37 +29,65 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 
 
+# Stretches of letters and of everything else.
+_PARTS = re.compile(r"[^\W\d_]+|[\W\d_]+")
+# The characters that stand for bytes in a byte-level vocabulary: printable
+# Latin-1 characters for themselves, the others in order from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class WordEncoder:
     """Token ids of texts, each distinct word encoded once.
 
-    For tokenizers that never join anything across white space: the ids of a
-    text are then those of its words in a row.  The memory of known words is
-    emptied when it reaches ``max_words``, which changes nothing but speed.
+    For byte-level BPE tokenizers that lower-case, drop white space and keep
+    stretches of letters apart from everything else but an apostrophe: the ids
+    of a text are then those of its words in a row, and those of a word the ids
+    of its parts.  The memory of known words and parts is emptied when it
+    reaches ``max_words``, which changes nothing but speed.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 350_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        for word, encoded in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+    def _encode_part(self, part: str) -> bytes:
+        if part.isalpha() and part == part.lower() and unicodedata.is_normalized("NFC", part):
+            ids = [token.id for token in self.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARS))]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        parts = _PARTS.findall(text)
+        if len(parts) == 1 or "'" in text or "<|" in text or not all(x.isascii() or x.isalpha() for x in parts):
+            return self._encode_part(text)
+        out = []
+        for part in parts:
+            key = part.encode()
+            if key not in self.known:
+                self.known[key] = self._encode_part(part)
+            out.append(self.known[key])
+        return b"".join(out)
 
     def encode(self, raw: bytes) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        parts = []
-        for words in word_blocks(raw):
+        """The ids of a text as 32-bit integers."""
+        ids = []
+        for words in word_blocks(raw.lower()):
             distinct = set(words)
             if len(self.known) + len(distinct) > self.max_words:
                 self.known.clear()
-            self._learn([word for word in distinct if word not in self.known])
-            parts += map(self.known.__getitem__, words)
-        return b"".join(parts)
+            for word in distinct:
+                if word not in self.known:
+                    self.known[word] = self._encode_word(word)
+            ids += map(self.known.__getitem__, words)
+        return b"".join(ids)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

@@ -145,6 +145,16 @@ def test_tokens_round_trip(spark, odd_docs, odd_texts, tmp_path):
     assert len(sums) == len(odd_texts)
 
 
+def test_words_encode_as_in_their_text():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = """It's we'll. 'tis o'clock's <|endoftext|> <|x a<|endoftext|>b ab12,3 e\u0301t\u00e9, \u00c9T\u00c9! \u2014, x\u2014,y
+    \u039f\u0394\u039f\u03a3 \u03a3\u03a3. \u0130stanbul \u1e9e\u00df a_b __ c\u0327\u0301 \ufb01n \u00bd\u00b2 \u4e2d\u6587\u3002\u00a0nbsp\u00a0, 'S 'Re n\u02bct \U0001f600x \u0e01\u0e33 \u00aa\u00ba \x1cq\x85r"""
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert tokens.np.frombuffer(tokens.WordEncoder(path).encode(text.encode()), "<u4").tolist() == expected
+
+
 def test_word_memory_may_be_small():
     encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), max_words=3)
     text = b"a few words, a few more words and the same words again"
