@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 # Accepted date-time text: YYYY-MM-DD, 'T' or one space, HH:MM:SS, then an
 # optional point with one to six fraction digits.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # An incident id: optional sign and digits, surrounding spaces allowed.
-KEY_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+KEY_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 # Decimal coordinate text: optional sign, digits, optional fraction of at
 # most fifteen digits (the scale of decimal(18,15)).
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,15})?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,15})?\z"
+
+# Decimal text of any length.
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Integer text for the hour of day.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

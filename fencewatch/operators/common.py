@@ -27,21 +27,6 @@ def shared_column(name: str, build: Callable[[], Column]) -> Column:
     return _SHARED[name]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scanned table over all cores when it has fewer splits than cores.
-
-    Parsing and containment cost tens of microseconds per row and run in the
-    stage that scans the input.  Large inputs arrive in many splits and are
-    left alone; a small input held in one file would otherwise be processed
-    by a single task while the other cores idle.  Meant for plain scans: the
-    split count of a scan is known without running anything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
@@ -52,8 +37,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def null_safe_differs(a, b):
-    """True when two values differ, treating NULL as equal to NULL."""
-    return ~a.eqNullSafe(b)

@@ -151,7 +151,7 @@ def coordinate_quality(polls: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of status-200 polls classed by coordinate quality, with distinct incident texts."""
     feed = read_feed(polls, rows)
     lat, lon = F.col("latitude"), F.col("longitude")
-    lat_v, lon_v = P.parse_coordinate(lat), P.parse_coordinate(lon)
+    lat_v, lon_v = (F.when(c.rlike(P.NUMBER_PATTERN), c.try_cast("double")) for c in (lat, lon))
     cls = (
         F.when(lat.isNull() | lon.isNull(), "missing")
         .when(lat_v.isNull() | lon_v.isNull(), "not_numeric")
@@ -343,10 +343,10 @@ def zone_overlap_counts(final: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def approx_zone_distinct(typed: DataFrame, zones: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct incidents per zone over typed feed rows (HyperLogLog++)."""
+def approx_zone_distinct(typed: DataFrame, zones: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Approximate distinct incidents per zone over typed feed rows; the sketch is near exact for small zones."""
     pairs = spatial.join_within(typed.select("incident_id", "location"), zones)
-    return pairs.groupBy("zone_name").agg(F.approx_count_distinct("incident_id", rsd).cast("double").alias("estimate"))
+    return pairs.groupBy("zone_name").agg(F.hll_sketch_estimate(F.hll_sketch_agg("incident_id", lg_buckets)).cast("double").alias("estimate"))
 
 
 def zone_version_diff(final: DataFrame, replaced: DataFrame) -> DataFrame:

@@ -105,10 +105,14 @@ def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_landed_json(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landed response files as a stream of whole files, oldest first, one per micro-batch."""
+    """The landed response files as a stream of whole files, oldest first, one per micro-batch.
+
+    A response may land long after newer ones were read, so no file is too old
+    to be read; Spark's own limit would skip those a week older than the newest.
+    """
     return (
         spark.readStream.format("text")
         .schema(LANDED_FILE_SCHEMA)
-        .options(wholetext=True, maxFilesPerTrigger=files_per_trigger)
+        .options(wholetext=True, maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
         .load(path)
     )
