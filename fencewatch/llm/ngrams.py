@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencewatch.llm.packing import distinct, pack, pack_sorted, shard_of, unpack, unpack_sorted
+from fencewatch.llm.packing import distinct, few_rows_at_once, pack, pack_sorted, shard_of, unpack, unpack_sorted
 from fencewatch.llm.text import fold_of, read_documents, rows, texts
 from fencewatch.sources.tables import run_folder, write_version
 
@@ -264,15 +264,16 @@ def score_texts(docs: DataFrame, held_out_fold: int = 1, chunk_bytes: int = CHUN
         .saveAsTable(table)
     )
     try:
-        chunks = spark.table(table)
-        asked = chunks.mapInArrow(_requests(shards), "chunk long, kind int, shard int, keys binary, counts binary")
-        replies = write_version(asked.groupBy("kind", "shard").applyInArrow(_answer, REPLY), run_folder(spark, "ngram_totals"))
-        n_words = replies.where("kind = 0").agg(F.sum("n_distinct")).first()[0] or 0
-        n_train = chunks.mapInArrow(_train_tokens, "n long").agg(F.sum("n")).first()[0] or 0
-        together = chunks.groupBy("chunk").cogroup(replies.groupBy("chunk"))
-        held_out = together.applyInArrow(_held_out(n_train, n_words), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        weights = mixture_weights(held_out["cell"].to_numpy(), held_out["n"].to_numpy())
-        scored = write_version(together.applyInArrow(_score(n_train, n_words, weights), SCORES), run_folder(spark, "text_scores"))
+        with few_rows_at_once(spark):
+            chunks = spark.table(table)
+            asked = chunks.mapInArrow(_requests(shards), "chunk long, kind int, shard int, keys binary, counts binary")
+            replies = write_version(asked.groupBy("kind", "shard").applyInArrow(_answer, REPLY), run_folder(spark, "ngram_totals"))
+            n_words = replies.where("kind = 0").agg(F.sum("n_distinct")).first()[0] or 0
+            n_train = chunks.mapInArrow(_train_tokens, "n long").agg(F.sum("n")).first()[0] or 0
+            together = chunks.groupBy("chunk").cogroup(replies.groupBy("chunk"))
+            held_out = together.applyInArrow(_held_out(n_train, n_words), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+            weights = mixture_weights(held_out["cell"].to_numpy(), held_out["n"].to_numpy())
+            scored = write_version(together.applyInArrow(_score(n_train, n_words, weights), SCORES), run_folder(spark, "text_scores"))
     finally:
         spark.sql(f"DROP TABLE {table}")
     return scored.select(

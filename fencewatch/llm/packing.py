@@ -6,7 +6,11 @@ sorted order, cut by shard; the answers come back in the same order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
+from pyspark.sql import SparkSession
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -38,3 +42,15 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Equal ranges of the 64-bit numbers, so that sorted keys have sorted shards."""
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+
+
+@contextmanager
+def few_rows_at_once(spark: SparkSession, most: int = 2) -> Iterator[None]:
+    """Within this block, Python tasks receive at most ``most`` rows together: for rows of several megabytes."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

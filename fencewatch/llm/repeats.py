@@ -27,13 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencewatch.llm.packing import distinct, pack, pack_sorted, shard_of, unpack, unpack_sorted
+from fencewatch.llm.packing import distinct, few_rows_at_once, pack, pack_sorted, shard_of, unpack, unpack_sorted
 from fencewatch.llm.text import read_documents, rows, texts
 from fencewatch.sources.tables import run_folder, write_version
 
 LENGTH = 200
 DIGITS = 4
-CHUNK_BYTES = 8 << 20
+SORT_SHARDS = 8  # for each shard of entries, as their texts are far larger
+CHUNK_BYTES = 4 << 20
 BLOCK = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -291,19 +292,19 @@ def _remove(length: int):
                 start = own.first[own.one[entry]] + offset
                 np.add.at(change, start, 1)
                 np.add.at(change, start + length, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         ends = np.cumsum(sizes)
         begins = ends - sizes
         opens = gone & ~np.concatenate([[False], gone[:-1]])[: len(gone)]
         opens[begins[sizes > 0]] = gone[begins[sizes > 0]]
-        removed, spans = (np.concatenate([[0], np.cumsum(x)]) for x in (gone, opens))
+        removed, spans = (np.concatenate([[0], np.cumsum(x, dtype=np.int32)]) for x in (gone, opens))
         return pa.table(
             {
                 "doc_id": np.frombuffer(row["doc_ids"], np.int64),
                 "kept": pa.array([text[a:b][~gone[a:b]].tobytes() for a, b in zip(begins, ends)], pa.binary()),
                 "n_bytes": sizes,
-                "n_removed": removed[ends] - removed[begins],
-                "n_spans": spans[ends] - spans[begins],
+                "n_removed": (removed[ends] - removed[begins]).astype(np.int64),
+                "n_spans": (spans[ends] - spans[begins]).astype(np.int64),
             }
         )
 
@@ -329,20 +330,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHU
     )
     answer = "chunk long, shard int, verdicts binary"
     try:
-        chunks = spark.table(table)
-        by_chunk = chunks.groupBy("chunk")
-        asked = chunks.mapInArrow(_ask(length, shards), "chunk long, shard int, digits binary, contents binary, copies binary")
-        judged = write_version(asked.groupBy("shard").applyInArrow(_judge, answer), run_folder(spark, "stretch_verdicts"))
-        sent = by_chunk.cogroup(judged.groupBy("chunk")).applyInArrow(
-            _send(length, shards), "chunk long, shard int, entries binary, digits binary, sizes binary, texts binary"
-        )
-        found = write_version(sent.groupBy("shard").applyInArrow(_sort(length), answer), run_folder(spark, "repeated_suffixes"))
-        return write_version(
-            by_chunk.cogroup(judged.unionByName(found).groupBy("chunk")).applyInArrow(
-                _remove(length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-            ),
-            run_folder(spark, "texts_without_repeats"),
-        )
+        with few_rows_at_once(spark):
+            chunks = spark.table(table)
+            by_chunk = chunks.groupBy("chunk")
+            asked = chunks.mapInArrow(_ask(length, shards), "chunk long, shard int, digits binary, contents binary, copies binary")
+            judged = write_version(asked.groupBy("shard").applyInArrow(_judge, answer), run_folder(spark, "stretch_verdicts"))
+            sent = by_chunk.cogroup(judged.groupBy("chunk")).applyInArrow(
+                _send(length, shards * SORT_SHARDS), "chunk long, shard int, entries binary, digits binary, sizes binary, texts binary"
+            )
+            found = write_version(sent.groupBy("shard").applyInArrow(_sort(length), answer), run_folder(spark, "repeated_suffixes"))
+            return write_version(
+                by_chunk.cogroup(judged.unionByName(found).groupBy("chunk")).applyInArrow(
+                    _remove(length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
+                ),
+                run_folder(spark, "texts_without_repeats"),
+            )
     finally:
         spark.sql(f"DROP TABLE {table}")
 
