@@ -19,6 +19,7 @@ A poll with any other status than 200 is invalid with the reason ``status``.
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,17 +35,30 @@ from fencewatch.sources.feed import read_feed
 RULES = ["bad_key", "bad_number", "bad_time", "null_key", "repeated_key"]
 
 
+def _bad_time(field: Callable[[str], Column]) -> Column:
+    return reduce(operator.or_, [P.time_unreadable(field(c)) for c in TIME_FIELDS])
+
+
+def _bad_number(field: Callable[[str], Column]) -> Column:
+    return (
+        P.coordinate_unreadable(field("latitude"))
+        | P.coordinate_unreadable(field("longitude"))
+        | P.int_unreadable(field("hour_of_day"))
+    )
+
+
+def breaks_row_rule(field: Callable[[str], Column]) -> Column:
+    """Whether a row breaks a rule that concerns it alone; ``field`` gives its text fields by name."""
+    return P.parse_key(field("incident_id")).isNull() | _bad_time(field) | _bad_number(field)
+
+
 def _flag_columns() -> list[Column]:
     return [
         P.parse_key(F.col("incident_id")).alias("_key"),
         F.col("incident_id").isNull().alias("_null_key"),
         P.key_unreadable(F.col("incident_id")).alias("_bad_key"),
-        reduce(operator.or_, [P.time_unreadable(F.col(c)) for c in TIME_FIELDS]).alias("_bad_time"),
-        (
-            P.coordinate_unreadable(F.col("latitude"))
-            | P.coordinate_unreadable(F.col("longitude"))
-            | P.int_unreadable(F.col("hour_of_day"))
-        ).alias("_bad_number"),
+        _bad_time(F.col).alias("_bad_time"),
+        _bad_number(F.col).alias("_bad_number"),
     ]
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 BATCH, COMPACT = "batch", "compact"
 
 # Finished batch folders after which a stream's table is compacted.
-COMPACT_EVERY = 64
+COMPACT_EVERY = 24
 
 
 def batch_path(table: str, batch_id: int) -> str:
@@ -100,3 +100,28 @@ def compact(spark: SparkSession, table: str, schema, upto: int, every: int = COM
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+
+
+class EarlierBatches:
+    """What the earlier micro-batches of a running stream wrote to ``table``.
+
+    The folders are listed when the stream starts and when they are compacted;
+    in between each finished batch adds its own, so a micro-batch lists nothing.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, schema, every: int = COMPACT_EVERY):
+        self.spark, self.table, self.schema, self.every = spark, table, schema, every
+        self.paths: list[str] | None = None
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Every row of the batches below ``batch_id``, the one now running."""
+        if self.paths is None or len(self.paths) > self.every:
+            compact(self.spark, self.table, self.schema, batch_id, self.every)
+            self.paths = _sources(self.spark, self.table, batch_id)[1]
+        if not self.paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*self.paths)
+
+    def add(self, batch_id: int) -> None:
+        """Note that ``batch_id`` has been written."""
+        self.paths.append(batch_path(self.table, batch_id))

@@ -9,46 +9,83 @@ restarted run resumes after the last finished poll and a replayed batch
 overwrites only its own files.  State that must outlive a batch (the current
 incidents, the ledger, the incidents already counted, the watermark) is kept
 in those batch folders in the shared work area, never in driver memory.
+
+Most polls are small, so a micro-batch costs little more than its planning.
+Everything that does not depend on earlier polls is therefore declared once,
+on the stream itself; ``foreachBatch`` only compares with earlier batches and
+writes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fencewatch.functions import parsing as P
-from fencewatch.operators import alerts, conform, merge, spatial, validation
-from fencewatch.schemas import INCIDENT_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
-from fencewatch.sources.feed import parse_responses, read_feed, stream_landed_json
-from fencewatch.streaming.folders import COMPACT_EVERY, compact, finished_batches, read_batches, write_batch
+from fencewatch.operators import alerts, conform, spatial, validation
+from fencewatch.schemas import FEED_FIELDS, FEED_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
+from fencewatch.sources.feed import ok_polls, parse_responses, stream_landed_json
+from fencewatch.sources.tables import write_version
+from fencewatch.streaming.folders import COMPACT_EVERY, EarlierBatches, finished_batches, read_batches, write_batch
+
+
+ADAPTIVE = "spark.sql.adaptive.streaming.stateless.enabled"
 
 
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
-    """Process every landed file not yet handled, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Process every landed file not yet handled, then stop.
+
+    Adaptive execution plans a micro-batch again after each of its small
+    broadcasts, which takes longer than the batch; the stream runs without it.
+    """
+    conf = stream.sparkSession.conf
+    adaptive = conf.get(ADAPTIVE)
+    conf.set(ADAPTIVE, "false")
+    try:
+        query = (
+            stream.writeStream.foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        conf.set(ADAPTIVE, adaptive)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def _poll_checks(rows: DataFrame, polls: DataFrame) -> list[dict]:
-    """For each status-200 poll in a micro-batch (a handful at most), in
-    landing order: poll_id, landed_at, valid and in_window, in one job."""
-    summary = validation.poll_summary(polls, rows, keep=("landed_at",)).collect()
-    found = [
-        {"poll_id": r["poll_id"], "landed_at": r["landed_at"], "valid": not r["reasons"], "in_window": r["in_window"]}
-        for r in summary
-    ]
-    return sorted(found, key=lambda r: (r["landed_at"], r["poll_id"]))
+def valid_rows(files: DataFrame, polls: DataFrame) -> DataFrame:
+    """Feed rows of the landed responses that break no load rule, with their poll's times.
+
+    A response is one row here, so the rules that span its rows (no id twice)
+    are checked within that row and need no shuffle.
+    """
+    objects = F.from_json("value", T.ArrayType(FEED_SCHEMA), {"mode": "FAILFAST"})
+    named = F.transform("objects", lambda o: F.struct(*[F.when(F.col("_has_" + f), o[f]).alias(f) for f in FEED_FIELDS]))
+    keys = F.transform("objects", lambda o: P.parse_key(o["incident_id"]))
+
+    def broken(o: Column) -> Column:
+        return F.coalesce(validation.breaks_row_rule(lambda name: o[name]), F.lit(False))
+
+    valid = ~F.exists("objects", broken) & (F.size(F.array_distinct(keys)) == F.size("objects"))
+    times = ["poll_id", "requested_at", "landed_at"]
+    masked = files.select("poll_id", objects.alias("objects")).join(ok_polls(polls), "poll_id").select(*times, named.alias("objects"))
+    return masked.select(*times, F.posexplode(F.when(valid, F.col("objects"))).alias("row_no", "obj")).select(*times, "row_no", "obj.*")
+
+
+def _write_all(batch_id: int, *outputs: tuple[DataFrame, str]) -> None:
+    """Write the outputs of one micro-batch as concurrent jobs, which stop with the stream."""
+    write = inheritable_thread_target(outputs[0][0].sparkSession)(write_batch)
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for done in [pool.submit(write, df, table, batch_id) for df, table in outputs]:
+            done.result()
 
 
 # Alert stream ----------------------------------------------------------------------
@@ -98,38 +135,49 @@ def run_alert_stream(
     """
     delta_dir, announced_dir = f"{work}/state", f"{work}/announced"
     index = spatial.prepare(zones)
-    links = alerts.best_links(short_links).checkpoint(eager=True)
+    links = write_version(alerts.best_links(short_links), f"{work}/start={uuid.uuid4().hex}/links")
+
+    def rendered(incidents: DataFrame) -> DataFrame:
+        """Stored-layout rows with whether a zone contains them and their message."""
+        inside = (F.size("zones_in") > 0).alias("inside")
+        located = spatial.with_zones(incidents, index).select(*incidents.columns, inside)
+        return alerts.render_messages(located, links, prefix, resolved=True)
+
+    window = conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at"))
+    loads = conform.to_incidents(valid_rows(stream_landed_json(spark, landing), polls).where(window))
+    stream = rendered(loads).select("poll_id", *INCIDENT_COLUMNS, "inside", "length_tweet", "message")
+    announced = EarlierBatches(spark, announced_dir, OUTBOX_STREAM_SCHEMA, compact_every)
+    started = bool(finished_batches(spark, announced_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_responses(batch).persist()
-        for k, meta in enumerate(_poll_checks(rows, polls)):
-            if not meta["valid"] or not meta["in_window"]:
-                continue
-            bid = batch_id * 1000 + k
-            one = polls.where(F.col("poll_id") == meta["poll_id"])
-            feed = read_feed(one, rows.where(F.col("poll_id") == meta["poll_id"]))
-            window = conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at"))
-            typed = conform.to_incidents(feed.where(window)).drop("poll_id", "row_no")
-            typed = typed.withColumn("loaded_at", P.ntz(meta["landed_at"]))
-            first_cycle = not finished_batches(spark, delta_dir, bid)
-            compact(spark, announced_dir, OUTBOX_STREAM_SCHEMA, bid, compact_every)
-            candidates = merge.upsert(state, typed, meta["landed_at"]) if first_cycle else typed
-            sent = ledger.select("incident_id").unionByName(
-                read_batches(spark, announced_dir, OUTBOX_STREAM_SCHEMA, bid).select("incident_id")
-            )
-            rendered = alerts.render_messages(alerts.pending(candidates, index, sent), links, prefix, resolved=True)
-            out = alerts.outbox(rendered).select(
-                "*", F.lit(meta["poll_id"]).cast("bigint").alias("poll_id"), P.ntz(meta["landed_at"]).alias("announced_at")
+        nonlocal started
+        batch = batch.persist()
+        candidates = batch.withColumn("announced_at", F.col("loaded_at"))
+        if not started:
+            poll = batch.select("poll_id", "loaded_at").first()
+            if poll is None:
+                batch.unpersist()
+                return
+            kept = state.join(batch.select("incident_id"), "incident_id", "left_anti")
+            backlog = rendered(kept).withColumns(
+                {"poll_id": F.lit(poll["poll_id"]).cast("bigint"), "announced_at": P.ntz(poll["loaded_at"])}
             )
-            # The state delta and the announcements depend only on the batch,
-            # so the two writes run as concurrent jobs.
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                writes = [pool.submit(write_batch, typed, delta_dir, bid), pool.submit(write_batch, out, announced_dir, bid)]
-                for w in writes:
-                    w.result()
-        rows.unpersist()
+            candidates = candidates.unionByName(backlog.select(*candidates.columns))
+        out = (
+            candidates.where("inside")
+            .join(ledger.select("incident_id"), "incident_id", "left_anti")
+            .join(announced.before(batch_id).select("incident_id"), "incident_id", "left_anti")
+        )
+        _write_all(
+            batch_id,
+            (batch.select(*INCIDENT_COLUMNS), delta_dir),
+            (out.select(*OUTBOX_STREAM_SCHEMA.fieldNames()), announced_dir),
+        )
+        announced.add(batch_id)
+        started = True
+        batch.unpersist()
 
-    _run(stream_landed_json(spark, landing), handle, f"{work}/checkpoint")
+    _run(stream, handle, f"{work}/checkpoint")
     return read_batches(spark, announced_dir, OUTBOX_STREAM_SCHEMA)
 
 
@@ -202,6 +250,7 @@ def run_poll_counts(spark: SparkSession, landing: str, polls: DataFrame, work: s
 
 # Windowed zone counts -------------------------------------------------------------------
 
+# The row with no incident_id holds the latest incident_datetime of its micro-batch.
 FIRSTS_SCHEMA = T.StructType(
     [
         T.StructField("incident_id", T.LongType()),
@@ -210,7 +259,6 @@ FIRSTS_SCHEMA = T.StructType(
         T.StructField("counted", T.BooleanType()),
     ]
 )
-MARK_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampNTZType())])
 
 
 def run_windowed_zone_counts(
@@ -232,41 +280,30 @@ def run_windowed_zone_counts(
     counted; a first row with no time is not counted either.
 
     Per micro-batch the job writes the incidents it saw first (with whether
-    they count) and its latest time, so the seen set and the watermark
-    survive restarts and a replayed batch rewrites only its own folders;
-    both are compacted every ``compact_every`` batches.
+    they count) and its latest time in one folder, so the seen set and the
+    watermark survive restarts and a replayed batch rewrites only its own
+    folder; these are compacted every ``compact_every`` batches.
     The zone join runs once over the counted first rows.
     """
-    firsts_dir, mark_dir = f"{work}/firsts", f"{work}/mark"
+    firsts_dir = f"{work}/firsts"
+    loads = conform.to_incidents(valid_rows(stream_landed_json(spark, landing), polls))
+    stream = loads.select("incident_id", "incident_datetime", "location")
+    earlier = EarlierBatches(spark, firsts_dir, FIRSTS_SCHEMA, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for table, schema in ((firsts_dir, FIRSTS_SCHEMA), (mark_dir, MARK_SCHEMA)):
-            compact(spark, table, schema, batch_id, compact_every)
-        rows = parse_responses(batch).persist()
-        ids = rows.select("poll_id").distinct()
-        these = polls.join(ids, "poll_id", "left_semi")
-        good = validation.valid_polls(these, rows).select("poll_id")
-        feed = read_feed(these, rows).join(good, "poll_id", "left_semi")
-        typed = conform.to_incidents(feed).where(F.col("incident_id").isNotNull())
-        mark = read_batches(spark, mark_dir, MARK_SCHEMA, batch_id).agg(F.max("max_time")).first()[0]
-        order = F.struct(F.col("loaded_at"), F.col("poll_id"), F.col("row_no"))
-        first = typed.groupBy("incident_id").agg(
-            F.min_by(F.struct("incident_datetime", "location"), order).alias("_f")
-        ).select("incident_id", "_f.*")
-        seen = read_batches(spark, firsts_dir, FIRSTS_SCHEMA, batch_id).select("incident_id")
-        fresh = first.join(seen, "incident_id", "left_anti")
+        batch = batch.persist()
+        seen = earlier.before(batch_id)
+        mark = seen.where("incident_id IS NULL").agg(F.max("incident_datetime")).first()[0]
         counted = F.col("incident_datetime").isNotNull()
         if mark is not None:
             counted = counted & (F.col("incident_datetime") >= P.ntz(mark - delay))
-        firsts = fresh.select(*FIRSTS_SCHEMA.fieldNames()[:-1], counted.alias("counted"))
-        latest = typed.agg(F.max("incident_datetime").alias("max_time"))
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            writes = [pool.submit(write_batch, firsts, firsts_dir, batch_id), pool.submit(write_batch, latest, mark_dir, batch_id)]
-            for w in writes:
-                w.result()
-        rows.unpersist()
+        firsts = batch.join(seen.select("incident_id"), "incident_id", "left_anti").withColumn("counted", counted)
+        latest = batch.agg(F.max("incident_datetime").alias("incident_datetime")).withColumn("counted", F.lit(False))
+        write_batch(firsts.unionByName(latest, allowMissingColumns=True), firsts_dir, batch_id)
+        earlier.add(batch_id)
+        batch.unpersist()
 
-    _run(stream_landed_json(spark, landing), handle, f"{work}/checkpoint")
+    _run(stream, handle, f"{work}/checkpoint")
     firsts = read_batches(spark, firsts_dir, FIRSTS_SCHEMA).where("counted")
     pairs = spatial.join_within(firsts, zones)
     return pairs.groupBy("zone_name", F.to_date("incident_datetime").alias("day")).agg(
