@@ -130,6 +130,11 @@ def alert_cycle(
     poll_id: int | None = None,
     prefix: str = DATA_MAP_PREFIX,
     run: str | None = None,
+    now: dt.datetime | None = None,
+    state: DataFrame | None = None,
+    ledger: DataFrame | None = None,
+    incidents_path: str | None = None,
+    outbox_path: str | None = None,
 ) -> DataFrame:
     """One alerting run for one landed poll.
 
@@ -141,6 +146,11 @@ def alert_cycle(
     4. Pending: incidents of the new state inside a zone and not in the
        ledger; render one message each and write the outbox to this run's
        folder.  An empty batch sends nothing, even with a backlog.
+
+    The clock ``now`` defaults to landed_at, ``state`` and ``ledger`` to the
+    input tables, and the paths to new folders of this run;
+    :mod:`fencewatch.plans.schedule` passes them so that runs build on each
+    other.
     """
     t = Tables(spark, root)
     polls, rows = t.feed_polls, t.feed_rows
@@ -153,14 +163,14 @@ def alert_cycle(
     write_version(conform.to_staging(batch), f"{work_root(spark)}/staging")
     typed = conform.to_incidents(batch).drop("poll_id", "row_no")
     merge.check_keys(typed)
-    landed = one.select("landed_at").first()[0]
-    state = write_version(merge.upsert(t.incident_state, typed, landed), run_folder(spark, "incidents", run))
-    zones = zones_table(spark, root)
-    rendered = alerts.render_messages(alerts.pending(state, zones, t.sent_ledger), t.short_links, prefix)
-    out = alerts.outbox(rendered)
+    now = now or one.select("landed_at").first()[0]
+    merged = merge.upsert(t.incident_state if state is None else state, typed, now)
+    stored = write_version(merged, incidents_path or run_folder(spark, "incidents", run))
+    pending = alerts.pending(stored, zones_table(spark, root), t.sent_ledger if ledger is None else ledger)
+    out = alerts.outbox(alerts.render_messages(pending, t.short_links, prefix))
     if typed.isEmpty():
         out = out.where(F.lit(False))
-    return alerts.write_outbox(out, run_folder(spark, "outbox", run))
+    return alerts.write_outbox(out, outbox_path or run_folder(spark, "outbox", run))
 
 
 def cycle_summary(spark: SparkSession, root: str, prefix: str = DATA_MAP_PREFIX) -> DataFrame:
