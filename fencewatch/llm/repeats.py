@@ -33,7 +33,7 @@ from fencewatch.sources.tables import run_folder, write_version
 
 LENGTH = 200
 DIGITS = 4
-SORT_SHARDS = 8  # for each shard of entries, as their texts are far larger
+SORT_SHARDS = 16  # for each shard of entries, as their texts are far larger
 CHUNK_BYTES = 4 << 20
 BLOCK = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -231,7 +231,7 @@ def repeated_suffixes(text: np.ndarray, start: np.ndarray, group: np.ndarray, le
 
     Sorts by one digit after the other and goes on with groups of two or more.
     """
-    hashes, alive = Hashes(text), np.arange(len(start))
+    hashes, alive = Hashes(text), np.arange(len(start), dtype=np.int32)
     cuts = [length * i // digits for i in range(digits + 1)]
     for a, b in zip(cuts[:-1], cuts[1:]):
         if not len(alive):
@@ -255,10 +255,11 @@ def _sort(length: int):
         owner = np.repeat(np.arange(len(sizes)), [len(x) for x in sizes])
         size = np.concatenate(sizes)
         begin, count = np.cumsum(size) - size, size - length + 1
-        start = _spread(begin, count)
-        stretch = np.repeat(np.arange(len(size)), count)
+        # One value holds less than 2 GB, so places in the texts fit 32 bits.
+        start = _spread(begin, count).astype(np.int32)
+        stretch = np.repeat(np.arange(len(size), dtype=np.int32), count)
         alive = repeated_suffixes(
-            np.frombuffer(b"".join(sent["texts"].to_pylist()), np.uint8), start, distinct(digit)[1][stretch], length
+            np.frombuffer(b"".join(sent["texts"].to_pylist()), np.uint8), start, distinct(digit)[1].astype(np.int32)[stretch], length
         )
         owners, cuts = np.unique(owner[stretch[alive]], return_index=True)
         cuts = np.append(cuts, len(alive))
