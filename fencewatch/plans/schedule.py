@@ -5,7 +5,7 @@ the sent ledger as one folder of rows per recording, and one outbox per poll.
 A new store starts with empty tables.  Between two runs a sender delivers the
 outbox; its receipts enter the ledger at the start of the next run:
 
-    spark-submit fencewatch/plans/schedule.py --tables /data/incidents \\
+    python -m fencewatch.plans.schedule --tables /data/incidents \\
         --store /data/alerts --poll 117 --clock "2024-03-05 06:00:00"
 """
 
