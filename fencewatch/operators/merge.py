@@ -29,7 +29,8 @@ def _stored_order() -> Column:
     return F.struct(P.ntz(dt.datetime(1, 1, 1)).alias("landed_at"), F.lit(-1).cast("bigint").alias("poll_id"))
 
 
-def _order(landed_at: Column, poll_id: Column) -> Column:
+def load_order(landed_at: Column, poll_id: Column) -> Column:
+    """Position of a load among all loads: landing order, then poll_id."""
     return F.struct(landed_at.alias("landed_at"), poll_id.cast("bigint").alias("poll_id"))
 
 
@@ -77,7 +78,7 @@ def upsert(target: DataFrame, batch: DataFrame, now: dt.datetime | Column | None
     the same batch twice with one clock equals merging it once.
     """
     stamp = P.ntz(now) if now is not None else F.localtimestamp()
-    loads = batch.withColumn("loaded_at", stamp).withColumn("_order", _order(P.ntz(dt.datetime(9999, 1, 1)), F.lit(0)))
+    loads = batch.withColumn("loaded_at", stamp).withColumn("_order", load_order(P.ntz(dt.datetime(9999, 1, 1)), F.lit(0)))
     return merge_latest(target, loads)
 
 
@@ -94,7 +95,7 @@ def window_rows(polls: DataFrame, rows: DataFrame, valid_only: bool = True) -> D
     feed = feed.where(conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at")))
     typed = conform.to_incidents(feed)
     meta = polls.select("poll_id", F.col("landed_at").alias("_landed_at"))
-    return typed.join(meta, "poll_id").withColumn("_order", _order(F.col("_landed_at"), F.col("poll_id")))
+    return typed.join(meta, "poll_id").withColumn("_order", load_order(F.col("_landed_at"), F.col("poll_id")))
 
 
 def replay_state(
@@ -144,5 +145,5 @@ def backfill_rows(polls: DataFrame, rows: DataFrame, start: dt.date, end: dt.dat
     feed = feed.where((day >= F.lit(start)) & (day <= F.lit(end)))
     typed = conform.to_incidents(feed).join(polls.select("poll_id", F.col("landed_at").alias("_landed_at")), "poll_id")
     value = F.struct(*[c for c in INCIDENT_COLUMNS if c != "incident_id"])
-    last = typed.groupBy("incident_id").agg(F.max_by(value, _order(F.col("_landed_at"), F.col("poll_id"))).alias("_v"))
+    last = typed.groupBy("incident_id").agg(F.max_by(value, load_order(F.col("_landed_at"), F.col("poll_id"))).alias("_v"))
     return last.select("incident_id", *[F.col("_v." + c).alias(c) for c in INCIDENT_COLUMNS[1:]])

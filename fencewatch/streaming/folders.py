@@ -18,6 +18,8 @@ read, so a compaction that fails half-way is simply ignored (no
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH, COMPACT = "batch", "compact"
 
@@ -33,6 +35,16 @@ def compact_path(table: str, upto: int) -> str:
     return f"{table}/{COMPACT}={upto:012d}"
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows; a plain query, so that no task has to start a Python process for them."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _finished(spark: SparkSession, table: str, kind: str) -> list[tuple[int, str]]:
     """(id, path) of the finished ``kind=<id>`` folders of ``table``, in id order."""
     jvm = spark.sparkContext._jvm
@@ -75,7 +87,7 @@ def read_batches(spark: SparkSession, table: str, schema, before: int | None = N
     folders.  Empty when there are none."""
     _, paths = _sources(spark, table, before)
     if not paths:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
@@ -109,18 +121,18 @@ class EarlierBatches:
     in between each finished batch adds its own, so a micro-batch lists nothing.
     """
 
-    def __init__(self, spark: SparkSession, table: str, schema, every: int = COMPACT_EVERY):
-        self.spark, self.table, self.schema, self.every = spark, table, schema, every
+    def __init__(self, table: str, schema, every: int = COMPACT_EVERY):
+        self.table, self.schema, self.every = table, schema, every
         self.paths: list[str] | None = None
 
-    def before(self, batch_id: int) -> DataFrame:
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Every row of the batches below ``batch_id``, the one now running."""
         if self.paths is None or len(self.paths) > self.every:
-            compact(self.spark, self.table, self.schema, batch_id, self.every)
-            self.paths = _sources(self.spark, self.table, batch_id)[1]
+            compact(spark, self.table, self.schema, batch_id, self.every)
+            self.paths = _sources(spark, self.table, batch_id)[1]
         if not self.paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*self.paths)
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*self.paths)
 
     def add(self, batch_id: int) -> None:
         """Note that ``batch_id`` has been written."""

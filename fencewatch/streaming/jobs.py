@@ -11,42 +11,43 @@ incidents, the ledger, the incidents already counted, the watermark) is kept
 in those batch folders in the shared work area, never in driver memory.
 
 Most polls are small, so a micro-batch costs little more than its planning.
-Everything that does not depend on earlier polls is therefore declared once,
-on the stream itself; ``foreachBatch`` only compares with earlier batches and
-writes.
+Everything that does not depend on earlier polls is therefore worked out by a
+stream of its own, for all waiting polls together (:class:`TypedPolls`); the
+micro-batches that go poll by poll only compare with earlier ones and write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fencewatch.functions import parsing as P
-from fencewatch.operators import alerts, conform, spatial, validation
+from fencewatch.operators import alerts, conform, merge, spatial, validation
 from fencewatch.schemas import FEED_FIELDS, FEED_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 from fencewatch.sources.feed import ok_polls, parse_responses, stream_landed_json
 from fencewatch.sources.tables import write_version
-from fencewatch.streaming.folders import COMPACT_EVERY, EarlierBatches, finished_batches, read_batches, write_batch
+from fencewatch.streaming.folders import COMPACT_EVERY, EarlierBatches, finished_batches, folder_exists, read_batches, write_batch
 
+# Landed responses that one micro-batch takes where their order does not matter.
+POLLS_AT_ONCE = 200
 
 ADAPTIVE = "spark.sql.adaptive.streaming.stateless.enabled"
 
 
-def _run(stream: DataFrame, handle, checkpoint: str) -> None:
+def _run(stream: DataFrame, handle, checkpoint: str, adaptive: bool = False) -> None:
     """Process every landed file not yet handled, then stop.
 
     Adaptive execution plans a micro-batch again after each of its small
-    broadcasts, which takes longer than the batch; the stream runs without it.
+    broadcasts, which takes longer than a batch of one poll; such streams run
+    without it.
     """
     conf = stream.sparkSession.conf
-    adaptive = conf.get(ADAPTIVE)
-    conf.set(ADAPTIVE, "false")
+    before = conf.get(ADAPTIVE)
+    conf.set(ADAPTIVE, str(adaptive).lower())
     try:
         query = (
             stream.writeStream.foreachBatch(handle)
@@ -55,7 +56,7 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
             .start()
         )
     finally:
-        conf.set(ADAPTIVE, adaptive)
+        conf.set(ADAPTIVE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
@@ -65,7 +66,9 @@ def valid_rows(files: DataFrame, polls: DataFrame) -> DataFrame:
     """Feed rows of the landed responses that break no load rule, with their poll's times.
 
     A response is one row here, so the rules that span its rows (no id twice)
-    are checked within that row and need no shuffle.
+    are checked within that row and need no shuffle.  Each response, valid or
+    not, also gives one row without an incident_id that stands for the poll
+    and holds the latest incident_datetime of its valid rows.
     """
     objects = F.from_json("value", T.ArrayType(FEED_SCHEMA), {"mode": "FAILFAST"})
     named = F.transform("objects", lambda o: F.struct(*[F.when(F.col("_has_" + f), o[f]).alias(f) for f in FEED_FIELDS]))
@@ -74,18 +77,41 @@ def valid_rows(files: DataFrame, polls: DataFrame) -> DataFrame:
     def broken(o: Column) -> Column:
         return F.coalesce(validation.breaks_row_rule(lambda name: o[name]), F.lit(False))
 
+    def time_and_text(o: Column) -> Column:
+        text = o["incident_datetime"]
+        return F.struct(P.parse_time(text).alias("time"), text.alias("text"))
+
     valid = ~F.exists("objects", broken) & (F.size(F.array_distinct(keys)) == F.size("objects"))
     times = ["poll_id", "requested_at", "landed_at"]
-    masked = files.select("poll_id", objects.alias("objects")).join(ok_polls(polls), "poll_id").select(*times, named.alias("objects"))
-    return masked.select(*times, F.posexplode(F.when(valid, F.col("objects"))).alias("row_no", "obj")).select(*times, "row_no", "obj.*")
+    parsed = files.select("poll_id", objects.alias("objects")).join(ok_polls(polls), "poll_id", "left")
+    kept = parsed.select(*times, named.alias("objects")).select(*times, F.when(valid, F.col("objects")).alias("objects"))
+    latest = F.array_max(F.transform("objects", time_and_text))["text"]
+    poll = F.struct(*[(latest if f == "incident_datetime" else F.lit(None).cast("string")).alias(f) for f in FEED_FIELDS])
+    rows = F.concat(F.array(poll), F.coalesce("objects", F.array().cast(kept.schema["objects"].dataType)))
+    return kept.select(*times, F.posexplode(rows).alias("pos", "obj")).select(*times, (F.col("pos") - 1).alias("row_no"), "obj.*")
+
+
+class TypedPolls:
+    """Rows of landed polls that need nothing from earlier polls, stored in one folder per poll.
+
+    ``rows`` is a stream over the landed responses that keeps the row standing
+    for each poll.  It runs whenever a poll is asked for that has no folder
+    yet, and then takes every poll waiting, in any order and in parallel.
+    """
+
+    def __init__(self, rows: DataFrame, work: str):
+        self.stream, self.work = rows, work
 
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        by_poll = batch.withColumn("poll", F.col("poll_id")).write.partitionBy("poll").mode("overwrite")
+        by_poll.option("partitionOverwriteMode", "dynamic").parquet(f"{self.work}/rows")
 
-def _write_all(batch_id: int, *outputs: tuple[DataFrame, str]) -> None:
-    """Write the outputs of one micro-batch as concurrent jobs, which stop with the stream."""
-    write = inheritable_thread_target(outputs[0][0].sparkSession)(write_batch)
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        for done in [pool.submit(write, df, table, batch_id) for df, table in outputs]:
-            done.result()
+    def of(self, batch: DataFrame) -> DataFrame:
+        """The rows of the one poll in this micro-batch."""
+        path = f"{self.work}/rows/poll={batch.first()['poll_id']}"
+        if not folder_exists(batch.sparkSession, path):
+            _run(self.stream, self._write, f"{self.work}/checkpoint", adaptive=True)
+        return batch.sparkSession.read.schema(self.stream.schema).parquet(path)
 
 
 # Alert stream ----------------------------------------------------------------------
@@ -122,83 +148,73 @@ def run_alert_stream(
 
     Every pending incident is announced by each non-empty cycle, so after the
     first one only the rows of the current batch can be pending: later
-    micro-batches touch only their own rows and the ledger, never the whole
-    state.  The state itself is kept as the stored table plus one delta
-    folder of typed rows per batch (read with :func:`current_incidents`).
+    micro-batches touch only their own rows and earlier announcements, never
+    the whole state.  The state itself is kept as the stored table plus the
+    typed rows of each poll (read with :func:`current_incidents`).
     Each batch's announcements go to one ``announced`` folder that is both
-    that run's outbox and its addition to the ledger (sent_at = landed_at);
-    every ``compact_every`` batches those folders are compacted, so a batch
-    reads a bounded number of them however long the stream runs.
+    that run's outbox and its addition to the ledger (sent_at = landed_at),
+    with a row without incident_id that marks the poll as handled; every
+    ``compact_every`` batches those folders are compacted, so a batch reads a
+    bounded number of them however long the stream runs.
 
     Returns every announcement: the outbox fields plus poll_id and
     announced_at.
     """
-    delta_dir, announced_dir = f"{work}/state", f"{work}/announced"
+    announced_dir = f"{work}/announced"
     index = spatial.prepare(zones)
     links = write_version(alerts.best_links(short_links), f"{work}/start={uuid.uuid4().hex}/links")
+    sent = ledger.select("incident_id", F.lit(True).alias("sent"))
 
     def rendered(incidents: DataFrame) -> DataFrame:
-        """Stored-layout rows with whether a zone contains them and their message."""
-        inside = (F.size("zones_in") > 0).alias("inside")
-        located = spatial.with_zones(incidents, index).select(*incidents.columns, inside)
-        return alerts.render_messages(located, links, prefix, resolved=True)
+        """Stored-layout rows with their message and whether it is due: in a zone and not in the ledger."""
+        located = spatial.with_zones(incidents, index).join(sent, "incident_id", "left")
+        due = ((F.size("zones_in") > 0) & F.col("sent").isNull()).alias("due")
+        return alerts.render_messages(located.select(*incidents.columns, due), links, prefix, resolved=True)
 
     window = conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at"))
-    loads = conform.to_incidents(valid_rows(stream_landed_json(spark, landing), polls).where(window))
-    stream = rendered(loads).select("poll_id", *INCIDENT_COLUMNS, "inside", "length_tweet", "message")
-    announced = EarlierBatches(spark, announced_dir, OUTBOX_STREAM_SCHEMA, compact_every)
+    feed = valid_rows(stream_landed_json(spark, landing, POLLS_AT_ONCE), polls)
+    loads = conform.to_incidents(feed.where(window | F.col("incident_id").isNull()))
+    typed = TypedPolls(rendered(loads).select("poll_id", *INCIDENT_COLUMNS, "due", "length_tweet", "message"), f"{work}/polls")
+    announced = EarlierBatches(announced_dir, OUTBOX_STREAM_SCHEMA, compact_every)
     started = bool(finished_batches(spark, announced_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal started
-        batch = batch.persist()
-        candidates = batch.withColumn("announced_at", F.col("loaded_at"))
+        rows = typed.of(batch)
+        candidates = rows.withColumn("announced_at", F.col("loaded_at"))
         if not started:
-            poll = batch.select("poll_id", "loaded_at").first()
-            if poll is None:
-                batch.unpersist()
+            first = rows.where("incident_id IS NOT NULL").select("poll_id", "loaded_at").first()
+            if first is None:
                 return
-            kept = state.join(batch.select("incident_id"), "incident_id", "left_anti")
+            kept = state.join(rows.select("incident_id"), "incident_id", "left_anti")
             backlog = rendered(kept).withColumns(
-                {"poll_id": F.lit(poll["poll_id"]).cast("bigint"), "announced_at": P.ntz(poll["loaded_at"])}
+                {"poll_id": F.lit(first["poll_id"]).cast("bigint"), "announced_at": P.ntz(first["loaded_at"])}
             )
             candidates = candidates.unionByName(backlog.select(*candidates.columns))
-        out = (
-            candidates.where("inside")
-            .join(ledger.select("incident_id"), "incident_id", "left_anti")
-            .join(announced.before(batch_id).select("incident_id"), "incident_id", "left_anti")
-        )
-        _write_all(
-            batch_id,
-            (batch.select(*INCIDENT_COLUMNS), delta_dir),
-            (out.select(*OUTBOX_STREAM_SCHEMA.fieldNames()), announced_dir),
+        out = candidates.where("due OR incident_id IS NULL").join(
+            announced.before(batch.sparkSession, batch_id).select("incident_id"), "incident_id", "left_anti"
         )
+        write_batch(out.select(*OUTBOX_STREAM_SCHEMA.fieldNames()), announced_dir, batch_id)
         announced.add(batch_id)
         started = True
-        batch.unpersist()
 
-    _run(stream, handle, f"{work}/checkpoint")
-    return read_batches(spark, announced_dir, OUTBOX_STREAM_SCHEMA)
+    _run(stream_landed_json(spark, landing).select("poll_id"), handle, f"{work}/checkpoint")
+    return read_batches(spark, announced_dir, OUTBOX_STREAM_SCHEMA).where("incident_id IS NOT NULL")
 
 
 def current_incidents(spark: SparkSession, work: str, state: DataFrame) -> DataFrame:
-    """The incidents table as the alert stream left it: stored rows with every delta applied."""
-    deltas = finished_batches(spark, f"{work}/state")
-    if not deltas:
+    """The incidents table as the alert stream left it: stored rows with every handled poll applied."""
+    handled = read_batches(spark, f"{work}/announced", OUTBOX_STREAM_SCHEMA).where("incident_id IS NULL")
+    if handled.isEmpty():
         return state
-    loads = spark.read.schema(INCIDENT_SCHEMA).parquet(*deltas).select(
-        "*", F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("bigint").alias("_order")
-    )
-    # Stored rows come before every batch; later batches replace earlier ones.
-    rows = state.withColumn("_order", F.lit(-1).cast("bigint")).unionByName(loads)
-    value = F.struct(*[c for c in INCIDENT_SCHEMA.fieldNames() if c != "incident_id"])
-    merged = rows.groupBy("incident_id").agg(F.max_by(value, "_order").alias("_v"))
-    return merged.select("incident_id", "_v.*")
+    polls = spark.read.schema(T.StructType([T.StructField("poll_id", T.LongType()), *INCIDENT_SCHEMA.fields]))
+    loads = polls.parquet(f"{work}/polls/rows").where("incident_id IS NOT NULL").join(handled.select("poll_id"), "poll_id", "left_semi")
+    return merge.merge_latest(state, loads.withColumn("_order", merge.load_order(F.col("loaded_at"), F.col("poll_id"))))
 
 
 def ledger_after_stream(spark: SparkSession, work: str, ledger: DataFrame) -> DataFrame:
     """The sent ledger as the alert stream left it: stored rows plus every announcement."""
-    added = read_batches(spark, f"{work}/announced", OUTBOX_STREAM_SCHEMA)
+    added = read_batches(spark, f"{work}/announced", OUTBOX_STREAM_SCHEMA).where("incident_id IS NOT NULL")
     return ledger.unionByName(added.select(*LEDGER_COLUMNS[:-1], F.col("announced_at").alias("sent_at")))
 
 
@@ -237,7 +253,7 @@ def run_poll_counts(spark: SparkSession, landing: str, polls: DataFrame, work: s
         write_batch(tally.join(verdict, "poll_id").select(*COUNTS_SCHEMA.fieldNames()), counts_dir, batch_id)
         rows.unpersist()
 
-    _run(stream_landed_json(spark, landing), handle, f"{work}/checkpoint")
+    _run(stream_landed_json(spark, landing, POLLS_AT_ONCE), handle, f"{work}/checkpoint", adaptive=True)
     seen = read_batches(spark, counts_dir, COUNTS_SCHEMA)
     return polls.select("poll_id", "status_code").join(seen, "poll_id", "left").select(
         "poll_id",
@@ -250,7 +266,7 @@ def run_poll_counts(spark: SparkSession, landing: str, polls: DataFrame, work: s
 
 # Windowed zone counts -------------------------------------------------------------------
 
-# The row with no incident_id holds the latest incident_datetime of its micro-batch.
+# A row with no incident_id holds the latest incident_datetime of its micro-batch.
 FIRSTS_SCHEMA = T.StructType(
     [
         T.StructField("incident_id", T.LongType()),
@@ -286,24 +302,22 @@ def run_windowed_zone_counts(
     The zone join runs once over the counted first rows.
     """
     firsts_dir = f"{work}/firsts"
-    loads = conform.to_incidents(valid_rows(stream_landed_json(spark, landing), polls))
-    stream = loads.select("incident_id", "incident_datetime", "location")
-    earlier = EarlierBatches(spark, firsts_dir, FIRSTS_SCHEMA, compact_every)
+    loads = conform.to_incidents(valid_rows(stream_landed_json(spark, landing, POLLS_AT_ONCE), polls))
+    typed = TypedPolls(loads.select("poll_id", "incident_id", "incident_datetime", "location"), f"{work}/polls")
+    earlier = EarlierBatches(firsts_dir, FIRSTS_SCHEMA, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        seen = earlier.before(batch_id)
+        rows = typed.of(batch)
+        seen = earlier.before(batch.sparkSession, batch_id)
         mark = seen.where("incident_id IS NULL").agg(F.max("incident_datetime")).first()[0]
-        counted = F.col("incident_datetime").isNotNull()
+        counted = F.col("incident_id").isNotNull() & F.col("incident_datetime").isNotNull()
         if mark is not None:
             counted = counted & (F.col("incident_datetime") >= P.ntz(mark - delay))
-        firsts = batch.join(seen.select("incident_id"), "incident_id", "left_anti").withColumn("counted", counted)
-        latest = batch.agg(F.max("incident_datetime").alias("incident_datetime")).withColumn("counted", F.lit(False))
-        write_batch(firsts.unionByName(latest, allowMissingColumns=True), firsts_dir, batch_id)
+        firsts = rows.join(seen.select("incident_id"), "incident_id", "left_anti").withColumn("counted", counted)
+        write_batch(firsts.select(*FIRSTS_SCHEMA.fieldNames()), firsts_dir, batch_id)
         earlier.add(batch_id)
-        batch.unpersist()
 
-    _run(stream, handle, f"{work}/checkpoint")
+    _run(stream_landed_json(spark, landing).select("poll_id"), handle, f"{work}/checkpoint")
     firsts = read_batches(spark, firsts_dir, FIRSTS_SCHEMA).where("counted")
     pairs = spatial.join_within(firsts, zones)
     return pairs.groupBy("zone_name", F.to_date("incident_datetime").alias("day")).agg(
