@@ -5,10 +5,14 @@ the whole stored row of every incoming id, whatever the incoming values (the
 last load wins, even with an older updated_at or NULLs), and adds new ids;
 ids absent from the load keep their row, loaded_at included.
 
-Merges are written as one aggregation over the union of the stored rows and
-the incoming rows, keyed by incident_id and choosing the row with the latest
-load position.  That is a single shuffle with map-side combining, so an id
-carried by many loads is collapsed early rather than piling into one task.
+One load is merged by taking its ids out of the stored rows and adding its
+own.  Read from a written table, a small load is broadcast and the stored rows
+are not shuffled.
+
+Many loads at once are merged by one aggregation over the union of the stored
+rows and the incoming rows, keyed by incident_id and choosing the row with the
+latest load position.  That is a single shuffle with map-side combining, so an
+id carried by many loads is collapsed early rather than piling into one task.
 """
 
 from __future__ import annotations
@@ -78,8 +82,8 @@ def upsert(target: DataFrame, batch: DataFrame, now: dt.datetime | Column | None
     the same batch twice with one clock equals merging it once.
     """
     stamp = P.ntz(now) if now is not None else F.localtimestamp()
-    loads = batch.withColumn("loaded_at", stamp).withColumn("_order", load_order(P.ntz(dt.datetime(9999, 1, 1)), F.lit(0)))
-    return merge_latest(target, loads)
+    kept = target.join(batch.select("incident_id"), "incident_id", "left_anti")
+    return kept.select(*INCIDENT_COLUMNS).unionByName(batch.withColumn("loaded_at", stamp).select(*INCIDENT_COLUMNS))
 
 
 def window_rows(polls: DataFrame, rows: DataFrame, valid_only: bool = True) -> DataFrame:

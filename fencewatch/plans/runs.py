@@ -82,7 +82,7 @@ def upsert_incidents(spark: SparkSession, root: str, poll_id: int | None = None,
     if now is None:
         now = one.select("landed_at").first()[0]
     feed = read_feed(one, rows.where(F.col("poll_id") == poll_id)).dropDuplicates(["poll_id", "row_no"])
-    batch = conform.to_incidents(feed).drop("poll_id", "row_no")
+    batch = write_version(conform.to_incidents(feed).drop("poll_id", "row_no"), run_folder(spark, "batch"))
     merge.check_keys(batch)
     merged = merge.upsert(t.incident_state, batch, now)
     return write_version(merged, run_folder(spark, "incidents", f"upsert-{poll_id}"))
@@ -161,7 +161,7 @@ def alert_cycle(
     feed = read_feed(one, rows.where(F.col("poll_id") == poll_id)).dropDuplicates(["poll_id", "row_no"])
     batch = feed.where(conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at")))
     write_version(conform.to_staging(batch), f"{work_root(spark)}/staging")
-    typed = conform.to_incidents(batch).drop("poll_id", "row_no")
+    typed = write_version(conform.to_incidents(batch).drop("poll_id", "row_no"), run_folder(spark, "batch"))
     merge.check_keys(typed)
     now = now or one.select("landed_at").first()[0]
     merged = merge.upsert(t.incident_state if state is None else state, typed, now)

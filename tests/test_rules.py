@@ -69,6 +69,14 @@ def test_upsert_last_load_wins(spark):
     assert sorted(twice.collect()) == sorted(merge.upsert(target, batch, now).collect())
 
 
+def test_small_batch_leaves_stored_rows_unshuffled(spark, tmp_path):
+    for name in ("stored", "batch"):
+        state_rows(spark, [{"incident_id": 1}, {"incident_id": 2}]).write.parquet(str(tmp_path / name))
+    merged = merge.upsert(spark.read.parquet(str(tmp_path / "stored")), spark.read.parquet(str(tmp_path / "batch")))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_bad_batch_is_rejected(spark):
     dup = state_rows(spark, [{"incident_id": 1}, {"incident_id": 1}])
     with pytest.raises(ValueError):
