@@ -195,11 +195,6 @@ def classify_point(redges: Column, px: Column, py: Column) -> Column:
     return _let({"s": scans}, lambda v: decide(v.s))
 
 
-def is_vertex(rings: Column, px: Column, py: Column) -> Column:
-    """True when the point equals a position of any ring."""
-    return F.exists(rings, lambda r: F.exists(r, lambda p: (p[0] == px) & (p[1] == py)))
-
-
 def is_edge_end(redges: Column, px: Column, py: Column) -> Column:
     """True when the point equals an end point of any of the given edges."""
     return F.exists(

@@ -114,9 +114,6 @@ LEDGER_SCHEMA = T.StructType([f for f in INCIDENT_SCHEMA.fields if f.name in LED
 # One outbox row per message: the ledger fields without sent_at, plus the text.
 OUTBOX_COLUMNS = LEDGER_COLUMNS[:-2] + ["length_tweet", "message"]
 
-# Containment and message fields carried by the spatial reports.
-MESSAGE_FIELDS = ["incident_id", "case_number", "incident_datetime", "incident_description", "address_1"]
-
 # GeoJSON FeatureCollection as read from an uploaded file.  Coordinates stay as
 # JSON text until the geometry type says how deep the nesting is.
 GEOJSON_SCHEMA = T.StructType(
