@@ -14,6 +14,9 @@ group, so most are never moved:
 3. The text of the others is sent to the task of their leading digit, which
    sorts the suffixes by further digits of ``length / 4`` bytes.  Groups that
    are left after the last digit are exactly the repeated strings.
+4. A line that many documents hold between different neighbours gives one
+   digit too many texts for a task.  Suffixes with such a digit are spread by
+   the hash of their first ``length`` bytes and counted, without their text.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from fencewatch.sources.tables import run_folder, write_version
 LENGTH = 200
 DIGITS = 4
 SORT_SHARDS = 16  # for each shard of entries, as their texts are far larger
+MANY_VARIANTS = 4096  # different stretches with one leading digit that a task still sorts
 CHUNK_BYTES = 4 << 20
 BLOCK = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -168,28 +172,32 @@ def _ask(length: int, shards: int):
     return run
 
 
-REPEATED, SEND = 1, 2
-
-
-def _judge(asked: pa.Table) -> pa.Table:
-    """For each entry, whether its whole text repeats and whether its text must be sent on."""
-    digits = [unpack_sorted(raw) for raw in asked["digits"].to_pylist()]
-    sizes = [len(x) for x in digits]
-    digit, content = np.concatenate(digits), np.concatenate([unpack(raw) for raw in asked["contents"].to_pylist()])
-    copies = np.concatenate([np.frombuffer(raw, np.uint8) for raw in asked["copies"].to_pylist()]).astype(np.int64)
-    order = np.lexsort((content, digit))
-    digit, content = digit[order], content[order]
-    new_digit = np.diff(digit, prepend=~digit[:1]) != 0
-    new_text = new_digit | (np.diff(content, prepend=~content[:1]) != 0)
-    heads = np.flatnonzero(new_text)
-    total = np.add.reduceat(copies[order], heads)[np.cumsum(new_text) - 1]
-    variants = np.add.reduceat(new_text.astype(np.int64), np.flatnonzero(new_digit))[np.cumsum(new_digit) - 1]
-    verdict = np.empty(len(order), np.uint8)
-    verdict[order] = REPEATED * (total > 1) + SEND * (new_text & (variants > 1))
-    verdicts = np.split(verdict, np.cumsum(sizes)[:-1])
-    return pa.table(
-        {"chunk": asked["chunk"], "shard": asked["shard"], "verdicts": pa.array([x.tobytes() for x in verdicts], pa.binary())}
-    )
+REPEATED, SEND, SPREAD = 1, 2, 4
+
+
+def _judge(many_variants: int):
+    """For each entry, whether its whole text repeats and whether its text must be sent on or its suffixes spread."""
+
+    def run(asked: pa.Table) -> pa.Table:
+        digits = [unpack_sorted(raw) for raw in asked["digits"].to_pylist()]
+        sizes = [len(x) for x in digits]
+        digit, content = np.concatenate(digits), np.concatenate([unpack(raw) for raw in asked["contents"].to_pylist()])
+        copies = np.concatenate([np.frombuffer(raw, np.uint8) for raw in asked["copies"].to_pylist()]).astype(np.int64)
+        order = np.lexsort((content, digit))
+        digit, content = digit[order], content[order]
+        new_digit = np.diff(digit, prepend=~digit[:1]) != 0
+        new_text = new_digit | (np.diff(content, prepend=~content[:1]) != 0)
+        heads = np.flatnonzero(new_text)
+        total = np.add.reduceat(copies[order], heads)[np.cumsum(new_text) - 1]
+        variants = np.add.reduceat(new_text.astype(np.int64), np.flatnonzero(new_digit))[np.cumsum(new_digit) - 1]
+        verdict = np.empty(len(order), np.uint8)
+        verdict[order] = REPEATED * (total > 1) + np.where(variants > many_variants, SPREAD, SEND) * (new_text & (variants > 1))
+        verdicts = np.split(verdict, np.cumsum(sizes)[:-1])
+        return pa.table(
+            {"chunk": asked["chunk"], "shard": asked["shard"], "verdicts": pa.array([x.tobytes() for x in verdicts], pa.binary())}
+        )
+
+    return run
 
 
 def _verdicts(answers: pa.Table) -> np.ndarray:
@@ -202,6 +210,27 @@ def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
+def _spread_suffixes(text: np.ndarray, own: Stretches, verdict: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the suffixes to spread start, and the hash of the first ``length`` bytes of each."""
+    stretch = own.one[np.flatnonzero(verdict & SPREAD)]
+    if not len(stretch):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    first, count = own.first[stretch], own.last[stretch] - own.first[stretch] + 1
+    size = count + own.length - 1
+    place = _spread(np.cumsum(size) - size, count)
+    return _spread(first, count), Hashes(text[_spread(first, size)]).of(place, place + own.length)
+
+
+def _count_suffixes(sent: pa.Table) -> pa.Table:
+    """For each hash of a chunk, whether it occurs more than once in all."""
+    hashes = [unpack_sorted(raw) for raw in sent["digits"].to_pylist()]
+    copies = np.concatenate([np.frombuffer(raw, np.uint8) for raw in sent["sizes"].to_pylist()]).astype(np.int64)
+    place = distinct(np.concatenate(hashes))[1]
+    repeated = (np.bincount(place, copies)[place] > 1).astype(np.uint8)
+    parts = np.split(repeated, np.cumsum([len(x) for x in hashes])[:-1])
+    return pa.table({"chunk": sent["chunk"], "shard": sent["shard"], "verdicts": pa.array([x.tobytes() for x in parts], pa.binary())})
+
+
 def _send(length: int, shards: int):
     def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         row = chunk.to_pylist()[0]
@@ -212,7 +241,7 @@ def _send(length: int, shards: int):
         shard, size = shard_of(own.digit[stretch], shards), own.last[stretch] - own.first[stretch] + length
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(shard)) + 1, [len(shard)]]) if len(shard) else [0]
         parts = list(zip(cuts[:-1], cuts[1:]))
-        return pa.table(
+        texts_sent = pa.table(
             {
                 "chunk": pa.array([row["chunk"]] * len(parts), pa.int64()),
                 "shard": pa.array([int(shard[a]) for a, _ in parts], pa.int32()),
@@ -222,6 +251,21 @@ def _send(length: int, shards: int):
                 "texts": pa.array([text[_spread(own.first[stretch[a:b]], size[a:b])].tobytes() for a, b in parts], pa.binary()),
             }
         )
+        hashes, place = distinct(_spread_suffixes(text, own, verdict)[1])
+        if not len(hashes):
+            return texts_sent
+        copies, shard = np.minimum(np.bincount(place), 2).astype(np.uint8), shard_of(hashes, shards)
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(shard)) + 1, [len(shard)]])
+        parts = list(zip(cuts[:-1], cuts[1:]))
+        hashes_sent = {
+            "chunk": [row["chunk"]] * len(parts),
+            "shard": [-2 - int(shard[a]) for a, _ in parts],
+            "entries": [b""] * len(parts),
+            "digits": [pack_sorted(hashes[a:b]) for a, b in parts],
+            "sizes": [copies[a:b].tobytes() for a, b in parts],
+            "texts": [b""] * len(parts),
+        }
+        return pa.concat_tables([texts_sent, pa.table(hashes_sent, schema=texts_sent.schema)])
 
     return run
 
@@ -249,6 +293,8 @@ def repeated_suffixes(text: np.ndarray, start: np.ndarray, group: np.ndarray, le
 
 def _sort(length: int):
     def run(sent: pa.Table) -> pa.Table:
+        if sent["shard"][0].as_py() < 0:
+            return _count_suffixes(sent)
         sizes = [unpack(raw).astype(np.int64) for raw in sent["sizes"].to_pylist()]
         digit = np.concatenate([unpack_sorted(raw) for raw in sent["digits"].to_pylist()])
         entry = np.concatenate([unpack_sorted(raw) for raw in sent["entries"].to_pylist()]).astype(np.int64)
@@ -288,11 +334,18 @@ def _remove(length: int):
         np.add.at(change, own.first[whole], 1)
         np.add.at(change, own.last[whole] + length, -1)
         for shard, raw in zip(answers["shard"].to_pylist(), answers["verdicts"].to_pylist()):
-            if shard is not None and shard < 0:
+            if shard == -1:
                 entry, offset = unpack(raw[: len(raw) // 2]).astype(np.int64), unpack(raw[len(raw) // 2 :]).astype(np.int64)
                 start = own.first[own.one[entry]] + offset
                 np.add.at(change, start, 1)
                 np.add.at(change, start + length, -1)
+        start, hashes = _spread_suffixes(text, own, verdict)
+        if len(start):
+            counted = sorted((-shard, raw) for shard, raw in zip(answers["shard"].to_pylist(), answers["verdicts"].to_pylist()) if shard < -1)
+            repeated = np.frombuffer(b"".join(raw for _, raw in counted), np.uint8)
+            start = start[repeated[distinct(hashes)[1]] > 0]
+            np.add.at(change, start, 1)
+            np.add.at(change, start + length, -1)
         gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         ends = np.cumsum(sizes)
         begins = ends - sizes
@@ -312,7 +365,9 @@ def _remove(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES, many_variants: int = MANY_VARIANTS
+) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans): texts without the strings of ``length`` bytes that occur twice.
 
     A byte goes if any string of ``length`` bytes around it also starts
@@ -335,7 +390,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHU
             chunks = spark.table(table)
             by_chunk = chunks.groupBy("chunk")
             asked = chunks.mapInArrow(_ask(length, shards), "chunk long, shard int, digits binary, contents binary, copies binary")
-            judged = write_version(asked.groupBy("shard").applyInArrow(_judge, answer), run_folder(spark, "stretch_verdicts"))
+            judged = write_version(asked.groupBy("shard").applyInArrow(_judge(many_variants), answer), run_folder(spark, "stretch_verdicts"))
             sent = by_chunk.cogroup(judged.groupBy("chunk")).applyInArrow(
                 _send(length, shards * SORT_SHARDS), "chunk long, shard int, entries binary, digits binary, sizes binary, texts binary"
             )

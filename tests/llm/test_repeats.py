@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from fencewatch.llm import repeats
 
@@ -45,6 +46,23 @@ def test_exactly_the_repeated_strings_go(spark, chunk_bytes):
     assert got == plain_repeats(texts, 40)
 
 
+def test_a_line_between_many_neighbours_is_not_sorted_in_one_task(spark):
+    rng = random.Random(13)
+    new = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line, ends = new(30), [new(25) for _ in range(20)]
+    texts = made_up_texts() | {i: new(50) + line + (rng.choice(ends) if i % 3 else new(25)) + new(40) for i in range(100, 300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs, 40, 3000, 5).collect()}
+    assert got == plain_repeats(texts, 40)
+
+    raw = "".join(texts[i] for i in range(100, 300)).encode()
+    row = {"chunk": 0, "text": raw, "sizes": np.array([len(texts[i]) for i in range(100, 300)]).tobytes()}
+    asked = pa.Table.from_batches(repeats._ask(40, 1)(iter([pa.RecordBatch.from_pylist([row])])))
+    sent = repeats._send(40, 1)(pa.Table.from_pylist([row]), repeats._judge(5)(asked))
+    sorted_here = Counter(x for shard, raw in zip(*(sent[c].to_pylist() for c in ("shard", "digits"))) if shard >= 0 for x in repeats.unpack_sorted(raw))
+    assert max(sorted_here.values()) <= 5
+
+
 def test_odd_documents(odd_docs, odd_texts):
     got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeats.remove_repeats(odd_docs).collect()}
     assert got == plain_repeats(odd_texts, repeats.LENGTH)
