@@ -1,11 +1,10 @@
 """Exact top-k search by inner product with MaxScore pruning.
 
 Every dimension of a vector is a term with a posting for each candidate.  For
-a query, each term has a bound on what it can add.  Once k candidates are
-known, terms whose bounds together can't lift a candidate to the k-th best
-score are non-essential: candidates are gathered from the postings of the
-essential terms only, and the others are probed in order of their bounds for
-the candidates that can still compete.
+a query, each term has a bound on what it can add.  Terms are scored a few at a
+time, those with the widest bounds first.  Once k candidates are known, those
+that the bounds of the remaining terms can't lift to the k-th best score are
+dropped.
 """
 
 from __future__ import annotations
