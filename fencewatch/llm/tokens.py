@@ -9,9 +9,9 @@ documents, without reading the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,22 +29,50 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 
 
-# Stretches of letters and of everything else.
+# The rules that let a text be encoded word by word: white space is dropped, and
+# letters, single digits and everything else are cut apart.
+WORD_RULES = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+# ASCII and the Latin letters that are one character in composed form, lower case and upper case alike.
+_PLAIN = re.compile("[\x00-\x7fÀ-ÖØ-öø-įı-ſ]*")
 _PARTS = re.compile(r"[^\W\d_]+|[\W\d_]+")
+# The UTF-8 bytes of all characters below U+0300, the first that combines with letters.
+_UNCOMBINED = bytes(range(0xCC))
 # The characters that stand for bytes in a byte-level vocabulary: printable
 # Latin-1 characters for themselves, the others in order from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
-class WordEncoder:
-    """Token ids of texts, each distinct word encoded once.
+class TextEncoder:
+    """Token ids of texts, always those that the tokenizer gives for the whole text.
 
-    For byte-level BPE tokenizers that lower-case, drop white space and keep
-    stretches of letters apart from everything else but an apostrophe: the ids
-    of a text are then those of its words in a row, and those of a word the ids
-    of its parts.  The memory of known words and parts is emptied when it
-    reaches ``max_words``, which changes nothing but speed.
+    Under ``WORD_RULES`` the ids of a text are those of its words in a row, so
+    each distinct word is encoded once.  The ids of a word of plain Latin
+    letters, digits and signs are in turn those of its parts.  Any other word
+    goes to the tokenizer as it is, and so does any text when the tokenizer has
+    other rules.  The memory of known words is emptied when it reaches
+    ``max_words``, which changes nothing but speed.
     """
 
     def __init__(self, path: str, max_words: int = 350_000):
@@ -53,23 +81,32 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        special = all("<|" in token["content"] and not token["normalized"] for token in rules["added_tokens"])
+        self.by_word = special and all(rules[name] == rule for name, rule in WORD_RULES.items())
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
 
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _encode_part(self, part: str) -> bytes:
-        if part.isalpha() and part == part.lower() and unicodedata.is_normalized("NFC", part):
-            ids = [token.id for token in self.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARS))]
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+        if not part.isalpha():
+            return self._encode_whole(part)
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        parts = _PARTS.findall(text)
-        if len(parts) == 1 or "'" in text or "<|" in text or not all(x.isascii() or x.isalpha() for x in parts):
+        if b"'" in word or b"<|" in word or not (word.isascii() or _PLAIN.fullmatch(text)):
+            return self._encode_whole(text)
+        text = text.lower()
+        if text.isalpha():
             return self._encode_part(text)
         out = []
-        for part in parts:
+        for part in _PARTS.findall(text):
             key = part.encode()
             if key not in self.known:
                 self.known[key] = self._encode_part(part)
@@ -78,25 +115,28 @@ class WordEncoder:
 
     def encode(self, raw: bytes) -> bytes:
         """The ids of a text as 32-bit integers."""
-        ids = []
-        for words in word_blocks(raw.lower()):
+        if not self.by_word:
+            return self._encode_whole(raw.decode(errors="replace"))
+        ids, known = [], self.known
+        # Lower-casing first saves words, but can change how letters combine and make special tokens.
+        keep_case = b"<|" in raw or not raw.isascii() and raw.translate(None, _UNCOMBINED)
+        for words in word_blocks(raw if keep_case else raw.lower()):
             distinct = set(words)
-            if len(self.known) + len(distinct) > self.max_words:
-                self.known.clear()
-            for word in distinct:
-                if word not in self.known:
-                    self.known[word] = self._encode_word(word)
-            ids += map(self.known.__getitem__, words)
+            if len(known) + len(distinct) > self.max_words:
+                known.clear()
+            for word in distinct.difference(known):
+                known[word] = self._encode_word(word)
+            ids += map(known.__getitem__, words)
         return b"".join(ids)
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[str, TextEncoder] = {}
 
 
-def _encoder(path: str) -> WordEncoder:
+def _encoder(path: str) -> TextEncoder:
     """One encoder per Python worker, so that later tasks find the words known."""
     if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
+        _ENCODERS[path] = TextEncoder(path)
     return _ENCODERS[path]
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -152,11 +153,28 @@ def test_words_encode_as_in_their_text():
     text = """It's we'll. 'tis o'clock's <|endoftext|> <|x a<|endoftext|>b ab12,3 e\u0301t\u00e9, \u00c9T\u00c9! \u2014, x\u2014,y
     \u039f\u0394\u039f\u03a3 \u03a3\u03a3. \u0130stanbul \u1e9e\u00df a_b __ c\u0327\u0301 \ufb01n \u00bd\u00b2 \u4e2d\u6587\u3002\u00a0nbsp\u00a0, 'S 'Re n\u02bct \U0001f600x \u0e01\u0e33 \u00aa\u00ba \x1cq\x85r"""
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert tokens.np.frombuffer(tokens.WordEncoder(path).encode(text.encode()), "<u4").tolist() == expected
+    assert tokens.np.frombuffer(tokens.TextEncoder(path).encode(text.encode()), "<u4").tolist() == expected
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_random_texts_encode_as_a_whole(name):
+    """Made-up texts of characters that combine, decompose, change length in lower case or are special."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer, encoder, rng = Tokenizer.from_file(path), tokens.TextEncoder(path, max_words=500), random.Random(1)
+    pieces = [*"aAjJRsSzé É'.,12_-ÿŸıİſŉĳ ǅ", " ", "\n", "\x1c", "\x85", "\u00a0", "\u0300", "\u030c", "\u0327", "\u0345", "\u1e9e"]
+    pieces += ["\u091c", "\u095c", "\u0921\u093c", "\u1100", "\u1161", "\u11a8", "\uac00", "\u03a3", "\u03c2", "\u212a", "\u2126", "\u3002"]
+    pieces += ["<|endoftext|>", "<|EndOfText|>", "'s", "'LL", "word", "\U0001f600", "\U00011935\U00011930", "½", "\x00"]
+    texts = ["\u091c\u095c,", "\u091c\u095c.", "J\u030cR"] + ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(8000)]
+    texts += ["".join(chr(rng.choice([rng.randrange(0x20, 0x3000), rng.randrange(0x20, 0xD800)])) for _ in range(12)) for _ in range(8000)]
+    for text in texts:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokens.np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == expected, ascii(text)
 
 
 def test_word_memory_may_be_small():
-    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), max_words=3)
+    encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), max_words=3)
     text = b"a few words, a few more words and the same words again"
     assert encoder.encode(text) == encoder.encode(text[:12]) + encoder.encode(text[12:])
 
