@@ -9,11 +9,9 @@ The test runs over each ring's edges with higher-order functions.  For one
 edge from (x1, y1) to (x2, y2) and a point (px, py) the orientation is the
 sign of ``(x2 - x1)(py - y1) - (y2 - y1)(px - x1)``.  It is computed in double
 arithmetic, and only when the result is too close to zero for rounding to be
-ruled out is it recomputed exactly with error-free products and sums
-(Dekker's split and Knuth's two-sum).  The coordinate differences are exact
-whenever the two coordinates have the same sign and lie within a factor of
-two of each other (Sterbenz), which holds for any zone that does not sit on
-the equator or the prime meridian.
+ruled out is it recomputed exactly: multiplied out, it is a sum of six products
+of coordinates, each of which is exactly a sum of two doubles (Dekker's split),
+and the twelve doubles are added without rounding (Knuth's two-sum).
 """
 
 from collections.abc import Callable
@@ -34,75 +32,36 @@ def _let(values: dict[str, Column], body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(packed, body), 1)
 
 
-def _two_sum(a: Column, b: Column) -> tuple[Column, Column]:
-    """s, e with s + e == a + b exactly (expressions; a and b are fields)."""
-    s = a + b
-    bb = s - a
-    return s, (a - (s - bb)) + (b - bb)
-
-
-def exact_orientation(a: Column, b: Column, d: Column, e: Column) -> Column:
-    """Exact sign (-1, 0, 1) of a*b - d*e for doubles a, b, d, e."""
-
-    def products(v):
-        ca, cb, cd, ce = (F.lit(SPLITTER) * v[n] for n in "abde")
-        return F.struct(
-            (v.a * v.b).alias("p"),
-            (v.d * v.e).alias("q"),
-            (ca - (ca - v.a)).alias("ah"),
-            (cb - (cb - v.b)).alias("bh"),
-            (cd - (cd - v.d)).alias("dh"),
-            (ce - (ce - v.e)).alias("eh"),
-            v.a.alias("a"),
-            v.b.alias("b"),
-            v.d.alias("d"),
-            v.e.alias("e"),
-        )
-
-    def errors(v):
-        al, bl, dl, el = v.a - v.ah, v.b - v.bh, v.d - v.dh, v.e - v.eh
-        pe = al * bl - (((v.p - v.ah * v.bh) - al * v.bh) - v.ah * bl)
-        qe = dl * el - (((v.q - v.dh * v.eh) - dl * v.eh) - v.dh * el)
-        return F.struct(v.p.alias("p"), (-v.q).alias("q"), pe.alias("pe"), (-qe).alias("qe"))
-
-    def split_sums(v):
-        s, t = _two_sum(v.p, v.q)
-        u, w = _two_sum(v.pe, v.qe)
-        return F.struct(s.alias("s"), t.alias("t"), u.alias("u"), w.alias("w"))
-
-    def grow_first(v):
-        q1, h0 = _two_sum(v.u, v.t)
-        return F.struct(q1.alias("q1"), h0.alias("h0"), v.s.alias("s"), v.w.alias("w"))
-
-    def grow_second(v):
-        q2, h1 = _two_sum(v.q1, v.s)
-        return F.struct(q2.alias("q2"), h1.alias("h1"), v.h0.alias("h0"), v.w.alias("w"))
-
-    def grow_third(v):
-        r1, g0 = _two_sum(v.w, v.h0)
-        return F.struct(r1.alias("r1"), g0.alias("g0"), v.h1.alias("h1"), v.q2.alias("q2"))
-
-    def grow_fourth(v):
-        r2, g1 = _two_sum(v.r1, v.h1)
-        return F.struct(r2.alias("r2"), g1.alias("g1"), v.g0.alias("g0"), v.q2.alias("q2"))
-
-    def finish(v):
-        r3, g2 = _two_sum(v.r2, v.q2)
-        # The components grow in magnitude and do not overlap, so the sign of
-        # the sum is the sign of the largest non-zero one.
-        return (
-            F.when(r3 != 0, F.signum(r3))
-            .when(g2 != 0, F.signum(g2))
-            .when(v.g1 != 0, F.signum(v.g1))
-            .otherwise(F.signum(v.g0))
-            .cast("int")
-        )
-
-    stages = [products, errors, split_sums, grow_first, grow_second, grow_third, grow_fourth]
-    value = F.struct(a.alias("a"), b.alias("b"), d.alias("d"), e.alias("e"))
-    for stage in stages:
-        value = F.element_at(F.transform(F.array(value), stage), 1)
-    return F.element_at(F.transform(F.array(value), finish), 1)
+def _two_product(v: Column) -> Column:
+    """[e, p] with e + p == v.a * v.b exactly."""
+    p = v.a * v.b
+    ah = F.lit(SPLITTER) * v.a - (F.lit(SPLITTER) * v.a - v.a)
+    bh = F.lit(SPLITTER) * v.b - (F.lit(SPLITTER) * v.b - v.b)
+    al, bl = v.a - ah, v.b - bh
+    return F.array(al * bl - (((p - ah * bh) - al * bh) - ah * bl), p)
+
+
+def _add_exactly(parts: Column, term: Column) -> Column:
+    """``parts`` with ``term`` added: doubles of growing magnitude that do not overlap, so no bit is lost."""
+
+    def step(acc, part):
+        total = acc.carry + part
+        back = total - acc.carry
+        error = (acc.carry - (total - back)) + (part - back)
+        return F.struct(total.alias("carry"), F.array_append(acc.done, error).alias("done"))
+
+    start = F.struct(term.alias("carry"), F.array().cast("array<double>").alias("done"))
+    return F.aggregate(parts, start, step, lambda acc: F.array_append(acc.done, acc.carry))
+
+
+def exact_orientation(edge: Column, px: Column, py: Column) -> Column:
+    """Exact sign (-1, 0, 1) of the point's side of the directed edge, whatever the magnitudes and signs."""
+    factors = [(edge.x2, py), (-edge.x2, edge.y1), (-edge.x1, py), (-edge.y2, px), (edge.y2, edge.x1), (edge.y1, px)]
+    terms = F.flatten(F.transform(F.array(*[F.struct(a.alias("a"), b.alias("b")) for a, b in factors]), _two_product))
+    total = F.aggregate(terms, F.array().cast("array<double>"), _add_exactly)
+    # The largest part that is not zero outweighs all smaller ones together.
+    sign = F.aggregate(total, F.lit(0.0), lambda acc, part: F.when(part != 0, F.signum(part)).otherwise(acc))
+    return sign.cast("int")
 
 
 def orientation(edge: Column, px: Column, py: Column) -> Column:
@@ -119,7 +78,7 @@ def orientation(edge: Column, px: Column, py: Column) -> Column:
     return (
         F.when(c > bound, F.lit(1))
         .when(c < -bound, F.lit(-1))
-        .otherwise(exact_orientation(a, b, d, e))
+        .otherwise(exact_orientation(edge, px, py))
     )
 
 
@@ -203,6 +162,18 @@ def is_edge_end(redges: Column, px: Column, py: Column) -> Column:
     )
 
 
+def edge_distance(edge: Column, px: Column, py: Column) -> Column:
+    """Planar distance from the point to the nearest point of the edge."""
+    dx, dy = edge.x2 - edge.x1, edge.y2 - edge.y1
+    length2 = dx * dx + dy * dy
+    along = F.when(length2 > 0, ((px - edge.x1) * dx + (py - edge.y1) * dy) / length2).otherwise(0.0)
+
+    def off(v):
+        return F.hypot((px - edge.x1) - v.t * dx, (py - edge.y1) - v.t * dy)
+
+    return _let({"t": F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))}, off)
+
+
 def point(lon: Column, lat: Column) -> Column:
     """struct<x, y> with x = longitude and y = latitude; NULL if either is NULL."""
     return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(lon.alias("x"), lat.alias("y")))

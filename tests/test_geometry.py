@@ -1,10 +1,13 @@
 """Strict point-in-polygon containment."""
 
+import math
+import random
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from fencewatch.functions import geometry
 from fencewatch.operators import spatial
 from fencewatch.operators import zones as Z
 from fencewatch.sources.tables import Tables
@@ -86,8 +89,6 @@ def test_exact_orientation_near_collinear(spark):
         [("t", "f", [ring], -85.0 + 1 / 3, -84.0, 33.0, 33.0 + 5 / 7)],
         "zone_name string, file_name string, rings array<array<array<double>>>, xmin double, xmax double, ymin double, ymax double",
     )
-    import math
-
     mx = (a[0] + b[0]) / 2
     cand = [math.nextafter(mx, -math.inf), mx, math.nextafter(mx, math.inf)]
     my = (a[1] + b[1]) / 2
@@ -100,6 +101,75 @@ def test_exact_orientation_near_collinear(spark):
     assert got == want
 
 
+def test_side_of_edge_across_the_axes(spark):
+    """Coordinate differences round here, which the double formula alone gets wrong."""
+    edge = (0.4179657656820405, -0.2456659634528594, -0.15356566155760384, 0.3867019241416088)
+    cases = [(*edge, -0.006786346581386882, 0.22429873696717129)]
+    rng = random.Random(8)
+    for _ in range(400):
+        x1, y1, x2, y2 = (rng.uniform(-1, 1) * 10 ** rng.randint(-9, 2) for _ in range(4))
+        t = rng.random()
+        cases.append((x1, y1, x2, y2, x1 + t * (x2 - x1), y1 + t * (y2 - y1)))
+    cases += [(0.0, 0.0, 1.0, 1.0, 0.5, 0.5), (-1.0, 0.0, 1.0, 0.0, 0.25, 0.0), (0.0, 0.0, 0.0, 0.0, 0.0, 0.0)]
+    frame = spark.createDataFrame(cases, "x1 double, y1 double, x2 double, y2 double, px double, py double")
+    for r in frame.withColumn("e", F.struct("x1", "y1", "x2", "y2")).select(
+        "*", geometry.orientation(F.col("e"), F.col("px"), F.col("py")).alias("side")
+    ).collect():
+        x1, y1, x2, y2, px, py = map(Fraction, r[:6])
+        c = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+        assert r.side == (c > 0) - (c < 0), r
+
+
+def test_unequal_zones_keep_the_index_small(spark):
+    """One zone over the whole globe beside a tiny one: few cells, right results."""
+    globe = [[-180.0, -90.0], [180.0, -90.0], [180.0, 90.0], [-180.0, 90.0], [-180.0, -90.0]]
+    tiny = [[0.0, 0.0], [1e-4, 0.0], [1e-4, 1e-4], [0.0, 1e-4], [0.0, 0.0]]
+    zones = spark.createDataFrame(
+        [(name, "f", [ring], ring[0][0], ring[2][0], ring[0][1], ring[2][1]) for name, ring in (("globe", globe), ("tiny", tiny))],
+        "zone_name string, file_name string, rings array<array<array<double>>>, xmin double, xmax double, ymin double, ymax double",
+    )
+    assert spatial.zone_index(zones).count() <= 2 * 81
+    points = spark.createDataFrame([(1, 5e-5, 5e-5), (2, 10.0, 10.0), (3, 200.0, 0.0), (4, 0.0, 0.0)], "incident_id long, x double, y double")
+    got = spatial.with_zones(points.select("incident_id", F.struct("x", "y").alias("location")), zones).collect()
+    assert {r.incident_id: r.zones_in for r in got} == {1: ["globe", "tiny"], 2: ["globe"], 3: [], 4: ["globe"]}
+
+
+@pytest.mark.parametrize("most_bytes", [0, 64 << 20])
+def test_nearby_zones_equal_brute_force(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(spatial, "MAX_BROADCAST_BYTES", most_bytes)
+    rng = random.Random(6)
+    shapes = {"holed": [OUTER, HOLE], "next": [[(56, 0), (90, 0), (90, 40), (56, 40), (56, 0)]], "strip": [[(-900, 50), (900, 50), (900, 51), (-900, 50)]]}
+    zones = None
+    for name, rings in shapes.items():
+        one = zone_df(spark, rings, name)
+        one = one.withColumns({"xmin": F.lit(min(deg(p)[0] for p in rings[0])), "xmax": F.lit(max(deg(p)[0] for p in rings[0])),
+                               "ymin": F.lit(min(deg(p)[1] for p in rings[0])), "ymax": F.lit(max(deg(p)[1] for p in rings[0]))})
+        zones = one if zones is None else zones.unionByName(one)
+    limit = 3 / 256
+    spots = [(rng.uniform(-10, 100), rng.uniform(-10, 60)) for _ in range(300)] + [p for p, *_ in CASES] + [(56, 43), (-3, 10), (59, -3)]
+    rows = [(i, *deg(p)) for i, p in enumerate(spots)]
+    points = spark.createDataFrame([*rows, (999, None, None)], "incident_id long, x double, y double").select(
+        "incident_id", F.when(F.col("x").isNotNull(), F.struct("x", "y")).alias("location")
+    )
+    expected = {}
+    for i, x, y in rows:
+        for name, rings in shapes.items():
+            corners = [[deg(p) for p in ring] for ring in rings]
+            if exact_inside(corners, x, y) == "in":
+                continue
+            gaps = []
+            for ring in corners:
+                for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+                    t = ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / ((x2 - x1) ** 2 + (y2 - y1) ** 2)
+                    t = min(max(t, 0), 1)
+                    gaps.append(math.dist((x, y), (x1 + t * (x2 - x1), y1 + t * (y2 - y1))))
+            if min(gaps) <= limit:
+                expected[i, name] = pytest.approx(min(gaps), abs=1e-12)
+    got = {(r.incident_id, r.zone_name): r.degrees for r in spatial.nearby_zones(points, zones, limit).collect()}
+    assert got == expected
+    assert len(got) > 50
+
+
 def exact_inside(rings, x, y):
     """Brute-force exact classification with rational arithmetic."""
     X, Y = Fraction(x), Fraction(y)
