@@ -28,7 +28,7 @@ from fencewatch.operators import conform, validation
 from fencewatch.schemas import INCIDENT_COLUMNS
 from fencewatch.sources.feed import read_feed
 
-def _stored_order() -> Column:
+def stored_order() -> Column:
     """Load position of a stored row: before any landed poll."""
     return F.struct(P.ntz(dt.datetime(1, 1, 1)).alias("landed_at"), F.lit(-1).cast("bigint").alias("poll_id"))
 
@@ -68,7 +68,7 @@ def merge_latest(state: DataFrame, loads: DataFrame, columns: list[str] | None =
     needs a few columns passes them here and both scans read only those.
     """
     carried = ["incident_id"] + [c for c in INCIDENT_COLUMNS[1:] if columns is None or c in columns]
-    stored = state.select(*carried, _stored_order().alias("_order"))
+    stored = state.select(*carried, stored_order().alias("_order"))
     rows = stored.unionByName(loads.select(*carried, "_order"))
     value = F.struct(*carried[1:])
     merged = rows.groupBy("incident_id").agg(F.max_by(value, F.col("_order")).alias("_v"))
@@ -131,7 +131,7 @@ def stale_overwrites(state: DataFrame, polls: DataFrame, rows: DataFrame) -> Dat
     """
     loads = window_rows(polls, rows).select("incident_id", "updated_at", "poll_id", "_order")
     stored = state.select("incident_id", "updated_at", F.lit(None).cast("bigint").alias("poll_id"),
-                          _stored_order().alias("_order"))
+                          stored_order().alias("_order"))
     seq = stored.unionByName(loads)
     prev = F.lag("updated_at").over(Window.partitionBy("incident_id").orderBy("_order"))
     steps = seq.select("poll_id", "incident_id", prev.alias("old_updated_at"), F.col("updated_at").alias("new_updated_at"),

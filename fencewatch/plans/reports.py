@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencewatch.operators import alerts, conform, merge, reports as R, spatial, validation, zones as Z
+from fencewatch.operators import alerts, conform, history, merge, reports as R, series, spatial, validation, zones as Z
 from fencewatch.plans.runs import DATA_MAP_PREFIX, final_state, zones_table
 from fencewatch.sources import feed as FD
 from fencewatch.sources.boundaries import read_zone_features
@@ -270,6 +270,25 @@ def state_changes(spark: SparkSession, root: str) -> DataFrame:
     return R.state_changes(Tables(spark, root).incident_state, final_state(spark, root))
 
 
+def incident_series(spark: SparkSession, root: str) -> DataFrame:
+    """Final-state incidents of one type that follow each other within 0.001 degrees and 7 days, as series."""
+    columns = ["incident_type_primary", "latitude", "longitude", "incident_datetime"]
+    return series.incident_series(final_state(spark, root, columns))
+
+
+def nearby_incidents(spark: SparkSession, root: str, limit: float = 0.005) -> DataFrame:
+    """Final-state incidents not inside a zone but at most ``limit`` degrees from it, with their distance."""
+    pairs = spatial.nearby_zones(final_state(spark, root, ["location"]), zones_table(spark, root), limit)
+    return pairs.select("incident_id", "zone_name", F.round("degrees", 9).alias("degrees"))
+
+
+def withdrawn_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Final-state incidents that a later poll of their feed should have returned but did not."""
+    t = Tables(spark, root)
+    final = final_state(spark, root, ["updated_at", "loaded_at"])
+    return history.withdrawn_incidents(final, t.feed_polls, t.feed_rows, t.sent_ledger)
+
+
 # Reports over every landed version ---------------------------------------------------
 
 

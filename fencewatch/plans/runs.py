@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencewatch.functions import parsing as P
-from fencewatch.operators import alerts, conform, merge, spatial, validation, zones as Z
+from fencewatch.operators import alerts, conform, history, merge, spatial, validation, zones as Z
 from fencewatch.schemas import INCIDENT_COLUMNS
 from fencewatch.sources.feed import read_feed
 from fencewatch.sources.tables import Tables, run_folder, work_root, write_version
@@ -105,6 +105,13 @@ def final_state(spark: SparkSession, root: str, columns: list[str] | None = None
     return merge.replay_state(t.incident_state, t.feed_polls, t.feed_rows, columns=columns)
 
 
+def incident_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of every incident, from the stored state through all landed polls, with the time it held."""
+    t = Tables(spark, root)
+    loads = merge.window_rows(t.feed_polls, t.feed_rows)
+    return write_version(history.incident_history(t.incident_state, loads), f"{work_root(spark)}/incident_history")
+
+
 def backfill_load(
     spark: SparkSession,
     root: str,
@@ -119,8 +126,8 @@ def backfill_load(
     """
     t = Tables(spark, root)
     picked = merge.backfill_rows(t.feed_polls, t.feed_rows, start, end)
-    staged = write_version(picked, f"{work_root(spark)}/staging_backfill")
-    merged = merge.upsert(t.incident_state, staged, now)
+    batch = write_version(picked, run_folder(spark, "batch"))
+    merged = merge.upsert(t.incident_state, batch, now)
     return write_version(merged, run_folder(spark, "incidents", f"backfill-{start}-{end}"))
 
 
@@ -264,6 +271,7 @@ __all__ = [
     "backfill_load",
     "cycle_summary",
     "final_state",
+    "incident_history",
     "load_zones",
     "quarantine_rows",
     "record_sent",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencewatch.functions import parsing as P
-from fencewatch.operators import alerts
+from fencewatch.operators import alerts, merge, offers
 from fencewatch.plans import runs
 from fencewatch.schemas import INCIDENT_SCHEMA, LEDGER_SCHEMA
 from fencewatch.sources.tables import Tables, init_tables
@@ -76,6 +76,17 @@ def run_poll(
     )
 
 
+def scheduled_runs(spark: SparkSession, root: str, prefix: str = runs.DATA_MAP_PREFIX) -> DataFrame:
+    """Which incidents the runs of all landed polls would offer from an empty store, how often, and when each was sent.
+
+    The result equals calling :func:`run_poll` for every poll in landing order
+    with its landed_at as the clock, without a run for each.
+    """
+    t = Tables(spark, root)
+    loads = merge.window_rows(t.feed_polls, t.feed_rows)
+    return offers.scheduled_offers(t.feed_polls, loads, runs.zones_table(spark, root), t.short_links, t.delivery_receipts, prefix)
+
+
 def main() -> None:
     args = argparse.ArgumentParser(description="Run the alerting job for one landed poll.")
     args.add_argument("--tables", required=True, help="folder of the input tables")
