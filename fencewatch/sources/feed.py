@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fencewatch.schemas import FEED_FIELDS
+from fencewatch.schemas import FEED_FIELDS, FEED_SCHEMA
 
 
 def header_names(header: Column) -> Column:
@@ -104,15 +104,27 @@ def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
     return parse_responses(files)
 
 
-def stream_landed_json(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landed response files as a stream of whole files, oldest first, one per micro-batch.
+# A large response lands as several files of one JSON object per line, each with
+# its poll and its position in the response, and a manifest that names them.
+ROW_FILE_SCHEMA = T.StructType([T.StructField("poll_id", T.LongType()), T.StructField("row_no", T.IntegerType()), *FEED_SCHEMA.fields])
+MANIFEST_SCHEMA = T.StructType([T.StructField("poll_id", T.LongType()), T.StructField("files", T.ArrayType(T.StringType()))])
 
-    A response may land long after newer ones were read, so no file is too old
-    to be read; Spark's own limit would skip those a week older than the newest.
+
+def stream_manifests(spark: SparkSession, path: str, polls_per_trigger: int = 1) -> DataFrame:
+    """The manifests of landed polls as a stream, oldest first, one per micro-batch.
+
+    A manifest is written after the files it names.  A response may land long
+    after newer ones were read, so no manifest is too old to be read; Spark's
+    own limit would skip those a week older than the newest.
     """
-    return (
-        spark.readStream.format("text")
-        .schema(LANDED_FILE_SCHEMA)
-        .options(wholetext=True, maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
-        .load(path)
-    )
+    options = {"maxFilesPerTrigger": polls_per_trigger, "maxFileAge": "36500d", "mode": "FAILFAST"}
+    return spark.readStream.schema(MANIFEST_SCHEMA).options(**options).json(path)
+
+
+def manifest_rows(manifests: DataFrame) -> DataFrame:
+    """The rows of the landed polls that ``manifests`` names, read from their files in parallel."""
+    spark = manifests.sparkSession
+    files = [r["file"] for r in manifests.select(F.explode("files").alias("file")).collect()]
+    if not files:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ROW_FILE_SCHEMA])
+    return spark.read.schema(ROW_FILE_SCHEMA).option("mode", "FAILFAST").json(files)

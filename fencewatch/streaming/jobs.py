@@ -1,9 +1,10 @@
-"""Streaming runs over landed poll files.
+"""Streaming runs over landed polls.
 
-Landed responses arrive as one JSON array file per poll under
-``poll_id=<id>/``, oldest first.  Each job reads them with Structured
-Streaming, one poll per micro-batch, and handles each micro-batch with
-``foreachBatch``.  Outputs are written per batch id (see
+A landed poll is a set of row files, however many its size takes, and a small
+manifest that names them.  Each job reads the manifests with Structured
+Streaming, oldest first and one poll per micro-batch, and handles each
+micro-batch with ``foreachBatch``, which reads the poll's files in parallel.
+Outputs are written per batch id (see
 :mod:`fencewatch.streaming.folders`), so with the checkpoint a stopped and
 restarted run resumes after the last finished poll and a replayed batch
 overwrites only its own files.  State that must outlive a batch (the current
@@ -20,15 +21,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fencewatch.functions import parsing as P
 from fencewatch.operators import alerts, conform, merge, spatial, validation
-from fencewatch.schemas import FEED_FIELDS, FEED_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
-from fencewatch.sources.feed import ok_polls, parse_responses, stream_landed_json
+from fencewatch.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
+from fencewatch.sources.feed import manifest_rows, read_feed, stream_manifests
 from fencewatch.sources.tables import write_version
 from fencewatch.streaming.folders import COMPACT_EVERY, EarlierBatches, finished_batches, folder_exists, read_batches, write_batch
 
@@ -62,48 +64,33 @@ def _run(stream: DataFrame, handle, checkpoint: str, adaptive: bool = False) ->
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def valid_rows(files: DataFrame, polls: DataFrame) -> DataFrame:
-    """Feed rows of the landed responses that break no load rule, with their poll's times.
-
-    A response is one row here, so the rules that span its rows (no id twice)
-    are checked within that row and need no shuffle.  Each response, valid or
-    not, also gives one row without an incident_id that stands for the poll
-    and holds the latest incident_datetime of its valid rows.
-    """
-    objects = F.from_json("value", T.ArrayType(FEED_SCHEMA), {"mode": "FAILFAST"})
-    named = F.transform("objects", lambda o: F.struct(*[F.when(F.col("_has_" + f), o[f]).alias(f) for f in FEED_FIELDS]))
-    keys = F.transform("objects", lambda o: P.parse_key(o["incident_id"]))
-
-    def broken(o: Column) -> Column:
-        return F.coalesce(validation.breaks_row_rule(lambda name: o[name]), F.lit(False))
-
-    def time_and_text(o: Column) -> Column:
-        text = o["incident_datetime"]
-        return F.struct(P.parse_time(text).alias("time"), text.alias("text"))
-
-    valid = ~F.exists("objects", broken) & (F.size(F.array_distinct(keys)) == F.size("objects"))
-    times = ["poll_id", "requested_at", "landed_at"]
-    parsed = files.select("poll_id", objects.alias("objects")).join(ok_polls(polls), "poll_id", "left")
-    kept = parsed.select(*times, named.alias("objects")).select(*times, F.when(valid, F.col("objects")).alias("objects"))
-    latest = F.array_max(F.transform("objects", time_and_text))["text"]
-    poll = F.struct(*[(latest if f == "incident_datetime" else F.lit(None).cast("string")).alias(f) for f in FEED_FIELDS])
-    rows = F.concat(F.array(poll), F.coalesce("objects", F.array().cast(kept.schema["objects"].dataType)))
-    return kept.select(*times, F.posexplode(rows).alias("pos", "obj")).select(*times, (F.col("pos") - 1).alias("row_no"), "obj.*")
+def valid_loads(manifests: DataFrame, polls: DataFrame) -> DataFrame:
+    """Rows of the landed polls that are valid, typed as stored incidents, with their poll's requested_at."""
+    rows = manifest_rows(manifests)
+    landed = polls.join(F.broadcast(manifests.select("poll_id")), "poll_id", "left_semi")
+    valid = validation.valid_polls(landed, rows).select("poll_id", "requested_at")
+    # Copies of one row count once.
+    return conform.to_incidents(read_feed(landed, rows)).join(valid, "poll_id").dropDuplicates(["poll_id", "row_no"])
 
 
 class TypedPolls:
     """Rows of landed polls that need nothing from earlier polls, stored in one folder per poll.
 
-    ``rows`` is a stream over the landed responses that keeps the row standing
-    for each poll.  It runs whenever a poll is asked for that has no folder
-    yet, and then takes every poll waiting, in any order and in parallel.
+    ``prepare`` makes them from the manifests of some polls.  It runs whenever
+    a poll is asked for that has no folder yet, and then takes every poll
+    waiting, in any order and in parallel.  Each poll, valid or not, also has
+    one row without an incident_id that stands for it and holds the latest
+    incident_datetime of its valid rows.
     """
 
-    def __init__(self, rows: DataFrame, work: str):
-        self.stream, self.work = rows, work
+    def __init__(self, manifests: DataFrame, prepare: Callable[[DataFrame], DataFrame], schema: T.StructType, work: str):
+        self.stream, self.prepare, self.schema, self.work = manifests, prepare, schema, work
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        by_poll = batch.withColumn("poll", F.col("poll_id")).write.partitionBy("poll").mode("overwrite")
+        found = write_version(self.prepare(batch).select(*self.schema.names), f"{self.work}/typed={batch_id}")
+        latest = found.groupBy("poll_id").agg(F.max("incident_datetime").alias("incident_datetime"))
+        rows = found.unionByName(batch.select("poll_id").join(latest, "poll_id", "left"), allowMissingColumns=True)
+        by_poll = rows.withColumn("poll", F.col("poll_id")).write.partitionBy("poll").mode("overwrite")
         by_poll.option("partitionOverwriteMode", "dynamic").parquet(f"{self.work}/rows")
 
     def of(self, batch: DataFrame) -> DataFrame:
@@ -111,7 +98,7 @@ class TypedPolls:
         path = f"{self.work}/rows/poll={batch.first()['poll_id']}"
         if not folder_exists(batch.sparkSession, path):
             _run(self.stream, self._write, f"{self.work}/checkpoint", adaptive=True)
-        return batch.sparkSession.read.schema(self.stream.schema).parquet(path)
+        return batch.sparkSession.read.schema(self.schema).parquet(path)
 
 
 # Alert stream ----------------------------------------------------------------------
@@ -127,6 +114,13 @@ OUTBOX_STREAM_SCHEMA = T.StructType(
 )
 
 
+# One incident of a poll with its message, before it is known whether it was announced earlier.
+ALERT_ROW_SCHEMA = T.StructType(
+    [T.StructField("poll_id", T.LongType()), *INCIDENT_SCHEMA.fields]
+    + [T.StructField("due", T.BooleanType()), T.StructField("length_tweet", T.IntegerType()), T.StructField("message", T.StringType())]
+)
+
+
 def run_alert_stream(
     spark: SparkSession,
     landing: str,
@@ -171,10 +165,11 @@ def run_alert_stream(
         due = ((F.size("zones_in") > 0) & F.col("sent").isNull()).alias("due")
         return alerts.render_messages(located.select(*incidents.columns, due), links, prefix, resolved=True)
 
-    window = conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at"))
-    feed = valid_rows(stream_landed_json(spark, landing, POLLS_AT_ONCE), polls)
-    loads = conform.to_incidents(feed.where(window | F.col("incident_id").isNull()))
-    typed = TypedPolls(rendered(loads).select("poll_id", *INCIDENT_COLUMNS, "due", "length_tweet", "message"), f"{work}/polls")
+    def prepare(manifests: DataFrame) -> DataFrame:
+        loads = valid_loads(manifests, polls)
+        return rendered(loads.where(conform.in_poll_window(F.col("updated_at"), F.col("requested_at"))))
+
+    typed = TypedPolls(stream_manifests(spark, landing, POLLS_AT_ONCE), prepare, ALERT_ROW_SCHEMA, f"{work}/polls")
     announced = EarlierBatches(announced_dir, OUTBOX_STREAM_SCHEMA, compact_every)
     started = bool(finished_batches(spark, announced_dir))
 
@@ -198,7 +193,7 @@ def run_alert_stream(
         announced.add(batch_id)
         started = True
 
-    _run(stream_landed_json(spark, landing).select("poll_id"), handle, f"{work}/checkpoint")
+    _run(stream_manifests(spark, landing).select("poll_id"), handle, f"{work}/checkpoint")
     return read_batches(spark, announced_dir, OUTBOX_STREAM_SCHEMA).where("incident_id IS NOT NULL")
 
 
@@ -241,7 +236,7 @@ def run_poll_counts(spark: SparkSession, landing: str, polls: DataFrame, work: s
     counts_dir = f"{work}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_responses(batch).persist()
+        rows = manifest_rows(batch).persist()
         meta = polls.select("poll_id", "requested_at")
         window = conform.in_poll_window(P.parse_time(F.col("updated_at")), F.col("requested_at"))
         tally = rows.join(meta, "poll_id").groupBy("poll_id").agg(
@@ -253,7 +248,7 @@ def run_poll_counts(spark: SparkSession, landing: str, polls: DataFrame, work: s
         write_batch(tally.join(verdict, "poll_id").select(*COUNTS_SCHEMA.fieldNames()), counts_dir, batch_id)
         rows.unpersist()
 
-    _run(stream_landed_json(spark, landing, POLLS_AT_ONCE), handle, f"{work}/checkpoint", adaptive=True)
+    _run(stream_manifests(spark, landing, POLLS_AT_ONCE), handle, f"{work}/checkpoint", adaptive=True)
     seen = read_batches(spark, counts_dir, COUNTS_SCHEMA)
     return polls.select("poll_id", "status_code").join(seen, "poll_id", "left").select(
         "poll_id",
@@ -302,8 +297,9 @@ def run_windowed_zone_counts(
     The zone join runs once over the counted first rows.
     """
     firsts_dir = f"{work}/firsts"
-    loads = conform.to_incidents(valid_rows(stream_landed_json(spark, landing, POLLS_AT_ONCE), polls))
-    typed = TypedPolls(loads.select("poll_id", "incident_id", "incident_datetime", "location"), f"{work}/polls")
+    columns = T.StructType([T.StructField("poll_id", T.LongType()), *[f for f in FIRSTS_SCHEMA.fields if f.name != "counted"]])
+    manifests = stream_manifests(spark, landing, POLLS_AT_ONCE)
+    typed = TypedPolls(manifests, lambda batch: valid_loads(batch, polls), columns, f"{work}/polls")
     earlier = EarlierBatches(firsts_dir, FIRSTS_SCHEMA, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -317,7 +313,7 @@ def run_windowed_zone_counts(
         write_batch(firsts.select(*FIRSTS_SCHEMA.fieldNames()), firsts_dir, batch_id)
         earlier.add(batch_id)
 
-    _run(stream_landed_json(spark, landing).select("poll_id"), handle, f"{work}/checkpoint")
+    _run(stream_manifests(spark, landing).select("poll_id"), handle, f"{work}/checkpoint")
     firsts = read_batches(spark, firsts_dir, FIRSTS_SCHEMA).where("counted")
     pairs = spatial.join_within(firsts, zones)
     return pairs.groupBy("zone_name", F.to_date("incident_datetime").alias("day")).agg(

@@ -18,11 +18,16 @@ def obj(i, upd, lat="33.5", lon="-84.5", when="2024-03-01T08:00:00.000"):
 
 
 def land(folder, poll_id, objects, landed):
-    path = os.path.join(folder, f"poll_id={poll_id}")
-    os.makedirs(path, exist_ok=True)
-    target = os.path.join(path, f"poll-{poll_id}.json")
+    """Each object in a file of its own, written last to first, and the first one twice."""
+    os.makedirs(os.path.join(folder, "manifests"), exist_ok=True)
+    files = []
+    for row_no, found in [*reversed(list(enumerate(objects))), *list(enumerate(objects))[:1]]:
+        files.append(os.path.join(folder, f"poll-{poll_id}-{len(files)}.json"))
+        with open(files[-1], "w") as fh:
+            json.dump({"poll_id": poll_id, "row_no": row_no} | found, fh)
+    target = os.path.join(folder, "manifests", f"poll-{poll_id}.json")
     with open(target, "w") as fh:
-        json.dump(objects, fh)
+        json.dump({"poll_id": poll_id, "files": files}, fh)
     os.utime(target, (landed.timestamp(), landed.timestamp()))
 
 
@@ -50,7 +55,7 @@ def setup(spark):
         [("Square", "f", [[[-85.0, 33.0], [-84.0, 33.0], [-84.0, 34.0], [-85.0, 34.0], [-85.0, 33.0]]], -85.0, -84.0, 33.0, 34.0)],
         "zone_name string, file_name string, rings array<array<array<double>>>, xmin double, xmax double, ymin double, ymax double",
     )
-    return folder, landing, meta, zones
+    return folder, os.path.join(landing, "manifests"), meta, zones
 
 
 def test_alert_stream_restart_and_rules(spark):
@@ -80,8 +85,8 @@ def test_poll_counts_restart(spark):
     again = sorted(jobs.run_poll_counts(spark, landing, polls, work).collect())
     assert first == again
     by_id = {r.poll_id: r for r in first}
-    assert (by_id[1].rows, by_id[1].distinct_ids, by_id[1].valid) == (2, 2, True)
-    assert (by_id[2].rows, by_id[2].distinct_ids, by_id[2].valid) == (2, 1, False)
+    assert (by_id[1].rows, by_id[1].distinct_ids, by_id[1].valid) == (3, 2, True)
+    assert (by_id[2].rows, by_id[2].distinct_ids, by_id[2].valid) == (3, 1, False)
     assert (by_id[4].rows, by_id[4].valid) == (0, True)
     assert (by_id[5].rows, by_id[5].valid) == (0, False)
 
