@@ -22,6 +22,9 @@ from fencewatch.schemas import LEDGER_COLUMNS, OUTBOX_COLUMNS
 # Map-search link prefix; latitude,longitude text follows it.
 MAP_PREFIX = "https://www.google.com/maps/search/?api=1&query="
 
+# Tasks that the rows of one map link are dealt out to.
+LINK_PARTS = 16
+
 PENDING_COLUMNS = [
     "incident_id",
     "case_number",
@@ -72,10 +75,20 @@ def best_links(short_links: DataFrame) -> DataFrame:
     return ok.groupBy("long_url").agg(F.min_by("short_url", rank).alias("short_url"))
 
 
-def resolve_links(df: DataFrame, short_links: DataFrame, url: str = "long_url", resolved: bool = False) -> DataFrame:
-    """Add ``link``: the short URL for ``url`` when there is one, else ``url`` itself."""
+def resolve_links(
+    df: DataFrame, short_links: DataFrame, url: str = "long_url", resolved: bool = False, parts: int = LINK_PARTS
+) -> DataFrame:
+    """Add ``link``: the short URL for ``url`` when there is one, else ``url`` itself.
+
+    Most rows may share one URL, where a default location is common.  The rows
+    of each URL are therefore dealt out to ``parts`` tasks by their own values,
+    and each short link, a small row, is sent to all of them.
+    """
     best = (short_links if resolved else best_links(short_links)).withColumnRenamed("long_url", url)
-    return df.join(best, url, "left").withColumn("link", F.coalesce(F.col("short_url"), F.col(url))).drop("short_url")
+    best = best.withColumn("_part", F.explode(F.array(*[F.lit(i).cast("long") for i in range(parts)])))
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
+    joined = dealt.join(best, [url, "_part"], "left").withColumn("link", F.coalesce(F.col("short_url"), F.col(url)))
+    return joined.select(*df.columns, "link")
 
 
 def time_text(ts: Column) -> Column:

@@ -142,12 +142,10 @@ def stale_overwrites(state: DataFrame, polls: DataFrame, rows: DataFrame) -> Dat
 
 
 def backfill_rows(polls: DataFrame, rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Typed rows of valid polls whose updated_at day lies in [start, end]; the last landed per id."""
+    """Feed rows of valid polls whose updated_at day lies in [start, end]; per incident the one landed last."""
     feed = read_feed(polls, rows)
     feed = feed.join(validation.valid_polls(polls, rows).select("poll_id"), "poll_id", "left_semi")
     day = F.to_date(P.parse_time(F.col("updated_at")))
     feed = feed.where((day >= F.lit(start)) & (day <= F.lit(end)))
-    typed = conform.to_incidents(feed).join(polls.select("poll_id", F.col("landed_at").alias("_landed_at")), "poll_id")
-    value = F.struct(*[c for c in INCIDENT_COLUMNS if c != "incident_id"])
-    last = typed.groupBy("incident_id").agg(F.max_by(value, load_order(F.col("_landed_at"), F.col("poll_id"))).alias("_v"))
-    return last.select("incident_id", *[F.col("_v." + c).alias(c) for c in INCIDENT_COLUMNS[1:]])
+    last = F.max_by(F.struct(*feed.columns), load_order(F.col("landed_at"), F.col("poll_id")))
+    return feed.groupBy(P.parse_key(F.col("incident_id"))).agg(last.alias("row")).select("row.*")

@@ -1,8 +1,8 @@
 """Monitoring reports over the feed, the state, the zones and deliveries.
 
 All are aggregations with map-side combining or broadcast-side joins; top-k
-per group is computed in two stages over a salted key so that one very large
-group does not end up in a single task.
+per group cuts every partition to k rows a group before the shuffle, so that
+one very large group does not end up in a single task.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from fencewatch.operators import conform, spatial, validation
 from fencewatch.schemas import FEED_FIELDS, INCIDENT_COLUMNS
 from fencewatch.sources.feed import read_feed
 
-# Salt buckets for two-stage top-k per group.
-TOPK_SALT = 64
-
 
 def newest_first(col: str = "incident_datetime"):
     """Newest first with NULL counted as newer than any time; id breaks ties."""
@@ -27,16 +24,13 @@ def newest_first(col: str = "incident_datetime"):
 
 
 def top_per_group(df: DataFrame, group: list[str], order, k: int) -> DataFrame:
-    """The first k rows of each group by ``order``, in two stages.
+    """The first k rows of each group by ``order``.
 
-    Stage one ranks within (group, salt) so a hot group is spread over many
-    tasks; stage two ranks the at most ``TOPK_SALT * k`` survivors per group.
+    Spark cuts each partition to k rows a group before the shuffle, so a hot
+    group sends no more than that from each task.
     """
-    salted = df.withColumn("_salt", F.abs(F.xxhash64(*df.columns)) % TOPK_SALT)
-    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
-    kept = first.where(F.col("_r") <= k).drop("_r", "_salt")
-    second = kept.withColumn("_r", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return second.where(F.col("_r") <= k).drop("_r")
+    ranked = df.withColumn("_r", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col("_r") <= k).drop("_r")
 
 
 # Feed diagnostics -----------------------------------------------------------
@@ -344,8 +338,12 @@ def zone_overlap_counts(final: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def approx_zone_distinct(typed: DataFrame, zones: DataFrame, lg_buckets: int = 14) -> DataFrame:
-    """Approximate distinct incidents per zone over typed feed rows; the sketch is near exact for small zones."""
-    pairs = spatial.join_within(typed.select("incident_id", "location"), zones)
+    """Approximate distinct incidents per zone over typed feed rows; the sketch is near exact for small zones.
+
+    Polls repeat most incidents at the same place, and the sketch ignores
+    repeats, so they go before the places are compared with the zones.
+    """
+    pairs = spatial.join_within(typed.select("incident_id", "location").distinct(), zones)
     return pairs.groupBy("zone_name").agg(F.hll_sketch_estimate(F.hll_sketch_agg("incident_id", lg_buckets)).cast("double").alias("estimate"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fencewatch.functions import parsing as P
 from fencewatch.operators import alerts, conform, history, merge, spatial, validation, zones as Z
-from fencewatch.schemas import INCIDENT_COLUMNS
+from fencewatch.schemas import INCIDENT_COLUMNS, LEDGER_COLUMNS
 from fencewatch.sources.feed import read_feed
 from fencewatch.sources.tables import Tables, run_folder, work_root, write_version
 
@@ -38,18 +38,24 @@ def zones_table(spark: SparkSession, root: str, save: bool = False) -> DataFrame
     return zones.checkpoint(eager=True)
 
 
-def last_valid_poll(spark: SparkSession, root: str) -> int:
-    """The valid poll landed last (landing order: landed_at, then poll_id)."""
+def last_valid_poll(spark: SparkSession, root: str, at_once: int = 4) -> int:
+    """The valid poll landed last (landing order: landed_at, then poll_id).
+
+    Polls are checked from the newest backwards, a few at first and four times
+    as many each further time, so the rows of older polls are rarely read.
+    """
     t = Tables(spark, root)
-    row = (
-        validation.valid_polls(t.feed_polls, t.feed_rows)
-        .orderBy(F.col("landed_at").desc(), F.col("poll_id").desc())
-        .select("poll_id")
-        .first()
-    )
-    if row is None:
-        raise ValueError("no valid poll has landed")
-    return int(row[0])
+    answered = t.feed_polls.where(F.col("status_code") == 200)
+    newest = (F.col("landed_at").desc(), F.col("poll_id").desc())
+    while True:
+        ids = [r["poll_id"] for r in answered.orderBy(*newest).limit(at_once).select("poll_id").collect()]
+        some = F.col("poll_id").isin(ids)
+        row = validation.valid_polls(answered.where(some), t.feed_rows.where(some)).orderBy(*newest).select("poll_id").first()
+        if row is not None:
+            return int(row[0])
+        if len(ids) < at_once:
+            raise ValueError("no valid poll has landed")
+        at_once *= 4
 
 
 def load_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -125,9 +131,9 @@ def backfill_load(
     as a new version; no outbox or ledger rows are written.
     """
     t = Tables(spark, root)
-    picked = merge.backfill_rows(t.feed_polls, t.feed_rows, start, end)
-    batch = write_version(picked, run_folder(spark, "batch"))
-    merged = merge.upsert(t.incident_state, batch, now)
+    picked = write_version(merge.backfill_rows(t.feed_polls, t.feed_rows, start, end), run_folder(spark, "batch"))
+    write_version(conform.to_staging(picked), f"{work_root(spark)}/staging")
+    merged = merge.upsert(t.incident_state, conform.to_incidents(picked).drop("poll_id", "row_no"), now)
     return write_version(merged, run_folder(spark, "incidents", f"backfill-{start}-{end}"))
 
 
@@ -208,7 +214,7 @@ def cycle_summary(spark: SparkSession, root: str, prefix: str = DATA_MAP_PREFIX)
             *df.columns, pend.cast("int").alias("_pend"), (pend & F.col("_got").isNotNull()).cast("int").alias("_deliv")
         )
 
-    stored = flags(t.incident_state.select("incident_id", "location"))
+    stored = write_version(flags(t.incident_state.select("incident_id", "location")), run_folder(spark, "pending_flags"))
     # Two numbers for the whole stored state.
     base_pend, base_deliv = stored.agg(
         F.coalesce(F.sum("_pend"), F.lit(0)), F.coalesce(F.sum("_deliv"), F.lit(0))
@@ -252,12 +258,17 @@ def write_outbox(spark: SparkSession, root: str, prefix: str = DATA_MAP_PREFIX,
 def record_sent(
     spark: SparkSession, root: str, now: dt.datetime = dt.datetime(2024, 1, 2), prefix: str = DATA_MAP_PREFIX
 ) -> DataFrame:
-    """Append ledger rows for pending incidents whose delivery returned a receipt id."""
+    """Append ledger rows for pending incidents whose delivery returned a receipt id; returns the new rows.
+
+    The result is a new version of the ledger table, stored rows included; the
+    ledger being read is never overwritten.
+    """
     t = Tables(spark, root)
     rendered = alerts.render_messages(alerts.pending(t.incident_state, zones_table(spark, root), t.sent_ledger), t.short_links, prefix)
     new = alerts.record_sent(alerts.outbox(rendered), t.delivery_receipts, t.sent_ledger, now)
-    path = f"{work_root(spark)}/ledger_added/sent_at={now:%Y%m%dT%H%M%S}"
-    return write_version(new, path)
+    new = write_version(new, run_folder(spark, "ledger_rows"))
+    write_version(t.sent_ledger.select(*LEDGER_COLUMNS).unionByName(new), f"{work_root(spark)}/sent_ledger")
+    return new
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
