@@ -1,16 +1,17 @@
-"""Exact top-k search by inner product with MaxScore pruning.
-
-Every dimension of a vector is a term with a posting for each candidate.  For
-a query, each term has a bound on what it can add.  Terms are scored a few at a
-time, those with the widest bounds first.  Once k candidates are known, those
-that the bounds of the remaining terms can't lift to the k-th best score are
-dropped.
+"""Exact top-k search by inner product with MaxScore.
+
+Every dimension of a vector is a term, whose postings are the candidates with
+a value other than zero there.  For a query, each term has a bound on what it
+can add.  The terms with the smallest bounds that together cannot reach the
+k-th best score found so far are non-essential: a candidate in none of the
+other postings cannot win.  So candidates are gathered from the postings of the
+essential terms, and the non-essential ones are only probed for a candidate
+while it can still reach the k-th score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,30 +40,52 @@ def _merge(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return scores[best], ids[best]
 
 
+class Shard:
+    """Candidates with a row of values per term, and the bounds and postings of each term."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray):
+        self.ids, self.values = ids, values
+        self.low, self.high = values.min(axis=1, initial=0), values.max(axis=1, initial=0)
+        self.postings = [np.flatnonzero(row) for row in values]
+
+    def split(self, query: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Terms with the widest bounds first, how many of them are essential, and what the terms from each on can add."""
+        most = np.maximum(query * self.low, query * self.high)
+        terms = np.argsort(-most, kind="stable")
+        rest = np.append(np.cumsum(most[terms][::-1])[::-1], 0.0)
+        return terms, np.count_nonzero(rest >= threshold), rest
+
+    def candidates(self, essential: np.ndarray) -> np.ndarray:
+        """The rows in the postings of any essential term."""
+        found = [self.postings[term] for term in essential]
+        longest = max(found, key=len, default=np.empty(0, np.int64))
+        return longest if len(longest) == len(self.ids) else np.unique(np.concatenate([longest, *found]))
+
+
 def shard_top_k(
-    query: np.ndarray, own_id: int, ids: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray,
-    best: tuple[np.ndarray, np.ndarray], k: int,
+    query: np.ndarray, own_id: int, shard: Shard, best: tuple[np.ndarray, np.ndarray], k: int, step: int = 16
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best k of ``best`` and one shard; postings has a row of values per term."""
-    most = np.maximum(query * low, query * high)
-    terms = np.argsort(-(most - np.minimum(query * low, query * high)), kind="stable")
-    rest = np.append(np.cumsum(most[terms][::-1])[::-1], 0.0)  # the most that the terms from each on can add
+    """The best k of ``best`` and the candidates of one shard."""
     threshold = best[0][-1] if len(best[0]) == k else -np.inf
-    alive, scores, step = np.flatnonzero(ids != own_id), None, 16
+    terms, essential, rest = shard.split(query, threshold)
+    if threshold > 0:
+        alive = shard.candidates(terms[:essential])
+    else:  # a candidate without any value scores 0, which is enough
+        alive = np.arange(len(shard.ids))
+    alive = alive[shard.ids[alive] != own_id]
+    scores = np.zeros(len(alive))
     for at in range(0, len(terms), step):
         now = terms[at : at + step]
-        part = query[now] @ (postings[now] if scores is None else postings[np.ix_(now, alive)])
-        scores = part[alive] if scores is None else scores + part
+        whole = len(alive) > len(shard.ids) // 2
+        scores = scores + ((query[now] @ shard.values[now])[alive] if whole else query[now] @ shard.values[np.ix_(now, alive)])
         competitive = scores + rest[min(at + step, len(terms))] >= threshold
         alive, scores = alive[competitive], scores[competitive]
         if not len(alive):
             return best
-    if scores is None:
-        scores = np.zeros(len(alive))
     if len(scores) > k:  # ties at the k-th score stay, for the smaller id
         enough = scores >= np.partition(scores, -k)[-k]
         alive, scores = alive[enough], scores[enough]
-    return _merge(np.concatenate([best[0], scores]), np.concatenate([best[1], ids[alive]]), k)
+    return _merge(np.concatenate([best[0], scores]), np.concatenate([best[1], shard.ids[alive]]), k)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int = QUERY_BLOCK) -> DataFrame:
@@ -71,8 +94,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int = Q
     ``vectors`` has vec_id and ``vector``, an array of doubles holding whole
     numbers; ``is_query`` picks the queries among its rows.  Ties go to the
     smaller vec_id.  Vectors of unequal length are compared as if filled up
-    with zeros.  Queries are taken in blocks of bounded size, each sent to
-    every shard of candidates; the shards' best are merged per query.
+    with zeros.  Queries are taken in blocks of about ``query_block``, each sent
+    to every shard of candidates, and a block's result is written before the
+    next is fetched, so the driver holds one block.
     """
     spark = vectors.sparkSession
     queries = vectors.where(is_query)
@@ -88,14 +112,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int = Q
             best = [(np.empty(0), np.empty(0, np.int64))] * len(questions)
             for batch in batches:
                 for start in range(0, len(batch), SHARD_ROWS):
-                    shard = batch.slice(start, SHARD_ROWS)
-                    ids = shard.column("vec_id").to_numpy()
-                    values = np.ascontiguousarray(_matrix(shard.column("vector"), questions.shape[1]).T)
-                    low, high = values.min(axis=1, initial=0), values.max(axis=1, initial=0)
-                    best = [
-                        shard_top_k(query, own, ids, values, low, high, known, k)
-                        for query, own, known in zip(questions, query_ids, best)
-                    ]
+                    part = batch.slice(start, SHARD_ROWS)
+                    values = np.ascontiguousarray(_matrix(part.column("vector"), questions.shape[1]).T)
+                    shard = Shard(part.column("vec_id").to_numpy(), values)
+                    best = [shard_top_k(query, own, shard, known, k) for query, own, known in zip(questions, query_ids, best)]
             sizes = [len(scores) for scores, _ in best]
             if sum(sizes):
                 yield pa.record_batch(
@@ -108,16 +128,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int = Q
 
         return vectors.select("vec_id", "vector").mapInArrow(run, "query_id long, vec_id long, score long")
 
-    found = [search(queries.where(block_of == i).select("vec_id", "vector").toArrow()) for i in range(blocks)]
-    if not found:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    folder = run_folder(spark, "top_k")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        reduce(DataFrame.unionByName, found)
-        .withColumn("rank", F.row_number().over(by_score))
-        .where(F.col("rank") <= k)
-        .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
-    )
+    for i in range(blocks):
+        found = search(queries.where(block_of == i).select("vec_id", "vector").toArrow())
+        ranked = found.withColumn("rank", F.row_number().over(by_score).cast("int")).where(F.col("rank") <= k)
+        write_version(ranked.select("query_id", "rank", "vec_id", "score"), f"{folder}/block={i}")
+    schema = "query_id long, rank int, vec_id long, score long"
+    return spark.read.schema(schema).parquet(*[f"{folder}/block={i}" for i in range(blocks)]) if blocks else spark.createDataFrame([], schema)
 
 
 def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:

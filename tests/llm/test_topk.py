@@ -23,6 +23,33 @@ def test_best_matches_equal_full_comparison(spark):
     assert {tuple(r) for r in got} == expected
 
 
+def test_sparse_vectors_skip_candidates():
+    """Made-up vectors with few values: once good matches are known, only candidates with an essential term are scored."""
+    rng = random.Random(9)
+    values = topk.np.zeros((40, 2000))
+    for row in range(2000):
+        for term in rng.sample(range(40), 3):
+            values[term, row] = rng.randint(-9, 9)
+    values[:, 1900:] = 0  # candidates without any value
+    query = topk.np.array([50.0 if term < 3 else 1.0 for term in range(40)])
+    shard = topk.Shard(topk.np.arange(2000), values)
+    scores = query @ values
+    expected = sorted(range(2000), key=lambda i: (-scores[i], i))[:5]
+    first = topk.shard_top_k(query, -1, shard, (topk.np.empty(0), topk.np.empty(0, int)), 5)
+    assert first[1].tolist() == expected
+    terms, essential, _ = shard.split(query, first[0][-1])
+    assert set(terms[:essential]) <= {0, 1, 2} and 0 < len(shard.candidates(terms[:essential])) < 500
+    again = topk.Shard(topk.np.arange(5000, 7000), values)
+    assert topk.shard_top_k(query, -1, again, first, 5)[1].tolist() == [i for i in sorted([*range(2000), *range(5000, 7000)], key=lambda i: (-scores[i % 5000], i))[:5]]
+
+
+def test_repeated_rows_and_extra_columns(spark):
+    rows = [(0, [1.0], "a"), (7, [0.5], "b"), (7, [0.5], "b"), (8, [-0.5], None)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, vector string")
+    got = topk.top_k(topk.whole_vectors(frame), topk.F.col("vec_id") == 0).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 1, 7, 256 * 128), (0, 2, 7, 256 * 128), (0, 3, 8, -256 * 128)]
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [0.5]), (1, [0.25])], "vec_id long, embedding array<float>")
     got = topk.top_k(topk.whole_vectors(few), topk.F.col("vec_id") == 0).collect()
