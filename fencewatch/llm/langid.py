@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fencewatch.llm.text import fold_of, read_documents, rows
@@ -23,7 +23,7 @@ from fencewatch.sources.tables import run_folder, write_version
 WORDS = re.compile(r"[^\W\d_]+")
 LONGEST_NGRAM = 5
 UNKNOWN = "und"
-SCORE_TYPE = "struct<lang: string, score: double>"
+SCORE_TYPE = "struct<lang: string, score: double, known: boolean>"
 
 
 @dataclass
@@ -50,9 +50,11 @@ class Scorer:
         word, at, total = f"<{word}>", 0, np.zeros(len(self.model.langs))
         while at < len(word):
             for size in range(LONGEST_NGRAM, 0, -1):
-                row = self.model.ngrams.get(word[at : at + size])
+                part = word[at : at + size]
+                row = self.model.ngrams.get(part)
                 if row is not None and at + size <= len(word):
-                    total += self.model.ngram_logs[row]
+                    if part not in "<>":  # the start or end of a word alone says nothing
+                        total += self.model.ngram_logs[row]
                     break
             at += size
         return total
@@ -64,10 +66,11 @@ class Scorer:
             self.logs[row] = self._back_off(word)
         return row
 
-    def __call__(self, text: str | None) -> tuple[str, float]:
+    def __call__(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its probability, and whether training has seen any part of the text."""
         words = WORDS.findall((text or "").lower())
         if not self.model.langs or not any(word.isalpha() or any(map(str.isalpha, word)) for word in words):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         total = np.zeros(len(self.model.langs))
         for start in range(0, len(words), 50_000):
             block = words[start : start + 50_000]
@@ -76,7 +79,7 @@ class Scorer:
             total += self.logs[np.fromiter(map(self._row, block), np.int64, len(block))].sum(axis=0)
         chances = np.exp(total - total.max())
         best = int(chances.argmax())
-        return self.model.langs[best], float(chances[best] / chances.sum())
+        return self.model.langs[best], float(chances[best] / chances.sum()), bool(total.any())
 
 
 def _counts(batches: Iterator[pa.RecordBatch], split) -> Iterator[pa.RecordBatch]:
@@ -97,12 +100,14 @@ def _ngrams(word: str) -> list[str]:
 
 
 def _log_frequencies(counts: DataFrame, langs: list[str], most: int) -> tuple[dict[str, int], np.ndarray]:
-    """The ``most`` frequent entries and their smoothed log frequencies in each language."""
+    """The frequent entries of each language, ``most`` in all, and their smoothed log frequencies in every language.
+
+    Each language has the same share of the entries, however few texts teach it.
+    """
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "text"))
+    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= most // len(langs)).select("text").distinct()
     per_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(langs)]
-    top = (
-        counts.groupBy("text").agg(F.sum("n").alias("total"), *per_lang)
-        .orderBy(F.desc("total"), "text").limit(most).toArrow()
-    )
+    top = counts.join(frequent, "text", "left_semi").groupBy("text").agg(*per_lang).orderBy("text").toArrow()
     n = np.array([top[f"n{i}"].to_numpy() for i in range(len(langs))], float).T.reshape(-1, len(langs)) + 0.5
     return {text: i for i, text in enumerate(top["text"].to_pylist())}, np.log(n / n.sum(axis=0))
 
@@ -112,7 +117,7 @@ def train(docs: DataFrame, sample_docs: int = 20_000, max_words: int = 100_000,
 
     At most about ``sample_docs`` documents are used, shared equally by the
     languages and chosen by a hash of doc_id; the model keeps the most frequent
-    words and n-grams.  Rows without lang, text or doc_id teach nothing.
+    words and n-grams of each language.  Rows without lang, text or doc_id teach nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold_of(F.col("doc_id")) != 0))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -127,13 +132,16 @@ def train(docs: DataFrame, sample_docs: int = 20_000, max_words: int = 100_000,
     words = words.groupBy("lang", "text").agg(F.sum("n").alias("n"))
     words = write_version(words, run_folder(docs.sparkSession, "language_words"))
     ngrams = words.select("lang", "text").mapInArrow(lambda b: _counts(b, _ngrams), "lang string, text string, n long")
+    ngrams = ngrams.groupBy("lang", "text").agg(F.sum("n").alias("n"))
+    ngrams = write_version(ngrams, run_folder(docs.sparkSession, "language_ngrams"))
     return LanguageModel(langs, *_log_frequencies(words, langs, max_words), *_log_frequencies(ngrams, langs, max_ngrams))
 
 
 def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """(lang, score) of a text column: the likeliest language and its probability among those learned.
+    """(lang, score, known) of a text column: the likeliest language and its probability among those learned.
 
-    Every word of the text counts.  A text that is NULL or has no letter is
+    Every word of the text counts; ``known`` says whether training has seen any
+    part of it, without which all languages are equally likely.  A text that is NULL or has no letter is
     ``und`` with score 0, as is any text when nothing was learned.
     """
     sent = spark.sparkContext.broadcast(model)
@@ -144,8 +152,8 @@ def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
         for batch in batches:
             found = [scorer(text.as_py()) for text in batch]
             yield pa.StructArray.from_arrays(
-                [pa.array([lang for lang, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
-                ["lang", "score"],
+                [pa.array((row[i] for row in found), kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))],
+                ["lang", "score", "known"],
             )
 
     return identify(text.cast("string"))
@@ -154,7 +162,7 @@ def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
 def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents written in one of the languages they teach; texts without letters or evidence go."""
     found = language(docs.sparkSession, train(docs), F.col("text"))
-    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= min_score))
+    return docs.where(found["known"] & (found["score"] >= min_score))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
