@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -94,3 +96,48 @@ def withdrawn_incidents(final: DataFrame, polls: DataFrame, rows: DataFrame, led
     )
     sent = ledger.select("incident_id", F.lit(True).alias("announced")).distinct()
     return gone.join(sent, "incident_id", "left").withColumn("announced", F.coalesce("announced", F.lit(False)))
+
+
+def clearance_times(versions: DataFrame, until: dt.datetime) -> DataFrame:
+    """The share of incidents still uncleared by age in days, per parent incident type.
+
+    ``versions`` comes from :func:`incident_history`.  An incident is watched from
+    its first version, if that is uncleared, to its first cleared one, or to
+    ``until`` while it stays open.  still_open multiplies the shares that were
+    not cleared on each day among those then watched (Kaplan and Meier's
+    estimate), so incidents that are still open don't distort it.  Only days
+    on which incidents were cleared have a row; later reopening changes nothing.
+    """
+    kind = F.lower(F.regexp_replace("clearance_type", r"(?U)^\s+|\s+$", ""))
+    cleared = F.coalesce(~kind.isin("", "open", "inactive"), F.lit(False))
+    first = F.min_by(F.struct("created_at", "valid_from", "parent_incident_type", cleared.alias("cleared")), "version")
+    seen = versions.groupBy("incident_id").agg(first.alias("v"), F.min(F.when(cleared, F.col("valid_from"))).alias("cleared_at"))
+    watched = seen.where("NOT v.cleared AND v.created_at IS NOT NULL")
+
+    def age(at):
+        return F.floor(F.timestamp_diff("MICROSECOND", F.col("v.created_at"), at) / 86_400_000_000)
+
+    spans = watched.select(
+        "v.parent_incident_type",
+        age(F.col("v.valid_from")).alias("start"),
+        age(F.coalesce("cleared_at", P.ntz(until))).alias("end"),
+        F.col("cleared_at").isNotNull().cast("long").alias("cleared"),
+    ).where("start < end")
+    # Each incident is at risk from the day after its start to its end: one step up and one down.
+    steps = F.array(
+        F.struct((F.col("start") + 1).alias("day"), F.lit(1).alias("step"), F.lit(0).cast("long").alias("cleared")),
+        F.struct(F.col("end").alias("day"), F.lit(0).alias("step"), F.col("cleared")),
+        F.struct((F.col("end") + 1).alias("day"), F.lit(-1).alias("step"), F.lit(0).cast("long").alias("cleared")),
+    )
+    daily = spans.select("parent_incident_type", F.explode(steps).alias("s")).groupBy("parent_incident_type", "s.day").agg(
+        F.sum("s.step").alias("step"), F.sum("s.cleared").alias("cleared")
+    )
+    by_day = Window.partitionBy("parent_incident_type").orderBy("day")
+    risk = daily.withColumn("at_risk", F.sum("step").over(by_day)).where("cleared > 0")
+    return risk.select(
+        "parent_incident_type",
+        F.col("day").cast("int").alias("day"),
+        "at_risk",
+        "cleared",
+        F.product(1 - F.col("cleared") / F.col("at_risk")).over(by_day).alias("still_open"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencewatch.operators import alerts, conform, history, merge, reports as R, series, spatial, validation, zones as Z
-from fencewatch.plans.runs import DATA_MAP_PREFIX, final_state, zones_table
+from fencewatch.plans.runs import DATA_MAP_PREFIX, final_state, incident_history, zones_table
 from fencewatch.sources import feed as FD
 from fencewatch.sources.boundaries import read_zone_features
 from fencewatch.sources.tables import Tables
@@ -289,6 +289,13 @@ def withdrawn_incidents(spark: SparkSession, root: str) -> DataFrame:
     return history.withdrawn_incidents(final, t.feed_polls, t.feed_rows, t.sent_ledger)
 
 
+def clearance_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long incidents stay uncleared, per parent incident type, up to the last valid poll."""
+    t = Tables(spark, root)
+    until = validation.valid_polls(t.feed_polls, t.feed_rows).agg(F.max("landed_at")).first()[0]
+    return history.clearance_times(incident_history(spark, root), until)
+
+
 # Reports over every landed version ---------------------------------------------------
 
 

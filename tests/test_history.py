@@ -113,3 +113,38 @@ def test_withdrawn_equals_search_of_every_poll(spark, seed):
     got = history.withdrawn_incidents(merge.replay_state(state, poll_table, row_table), poll_table, row_table, ledger).collect()
     assert {(r.incident_id, r.updated_at, r.missing_since, r.announced) for r in got} == expected
     assert len(got) == len(expected) > 3 and any(r.incident_id == 100 for r in got)
+
+
+def test_clearance_times_equal_daily_counting(spark):
+    """Made-up versions: cleared at once, later, never or again, with and without a creation time."""
+    rng = random.Random(5)
+    until, rows = T0 + dt.timedelta(days=40), []
+    for i in range(300):
+        created = None if i % 17 == 0 else T0 - dt.timedelta(hours=rng.randrange(-30, 200))
+        at = T0
+        for version in range(1, rng.randrange(2, 5)):
+            kind = rng.choice([None, " ", "Open", "INACTIVE\t", "arrest", "Closed "][: 4 if version == 1 and i % 5 else 6])
+            rows.append((i, version, at, created, kind, ("A", "B", None)[(i + version // 2) % 3]))
+            at += dt.timedelta(hours=rng.randrange(1, 300))
+    expected, own = {}, {}
+    for row in rows:
+        own.setdefault(row[0], []).append(row)
+    spans = []
+    for versions in own.values():
+        done = [v[2] for v in versions if (v[4] or "").strip().lower() not in ("", "open", "inactive")]
+        _, _, start, created, _, group = versions[0]
+        if created and not (done and done[0] == start):
+            spans.append((group, (start - created).days, ((done or [until])[0] - created).days, bool(done)))
+    for group in ("A", "B", None):
+        share = 1.0
+        for day in range(-5, 80):
+            risk = [s for s in spans if s[0] == group and s[1] < day <= s[2]]
+            gone = sum(s[3] and s[2] == day for s in risk)
+            if gone:
+                share *= 1 - gone / len(risk)
+                expected[group, day] = (len(risk), gone, pytest.approx(share))
+    table = spark.createDataFrame(
+        rows, "incident_id long, version int, valid_from timestamp_ntz, created_at timestamp_ntz, clearance_type string, parent_incident_type string"
+    )
+    got = {(r[0], r[1]): tuple(r)[2:] for r in history.clearance_times(table, until).collect()}
+    assert got == expected and len(got) > 20
