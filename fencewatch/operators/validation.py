@@ -47,11 +47,6 @@ def _bad_number(field: Callable[[str], Column]) -> Column:
     )
 
 
-def breaks_row_rule(field: Callable[[str], Column]) -> Column:
-    """Whether a row breaks a rule that concerns it alone; ``field`` gives its text fields by name."""
-    return P.parse_key(field("incident_id")).isNull() | _bad_time(field) | _bad_number(field)
-
-
 def _flag_columns() -> list[Column]:
     return [
         P.parse_key(F.col("incident_id")).alias("_key"),

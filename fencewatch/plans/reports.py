@@ -293,7 +293,8 @@ def clearance_times(spark: SparkSession, root: str) -> DataFrame:
     """How long incidents stay uncleared, per parent incident type, up to the last valid poll."""
     t = Tables(spark, root)
     until = validation.valid_polls(t.feed_polls, t.feed_rows).agg(F.max("landed_at")).first()[0]
-    return history.clearance_times(incident_history(spark, root), until)
+    # Without any valid poll nothing was watched: no incident has an end after its start.
+    return history.clearance_times(incident_history(spark, root), until or dt.datetime.min)
 
 
 # Reports over every landed version ---------------------------------------------------

@@ -6,7 +6,7 @@ import time
 import pytest
 from fencewatch.functions import parsing
 from fencewatch.operators import reports
-from fencewatch.sources.feed import stream_landed_json
+from fencewatch.sources.feed import stream_manifests
 from pyspark.sql import functions as F
 
 
@@ -38,18 +38,18 @@ def test_coordinate_classes(spark, monkeypatch):
 
 
 def test_a_response_that_lands_late_is_read_after_a_restart(spark, tmp_path):
-    landed = tmp_path / "landed" / "poll_id=1"
-    landed.mkdir(parents=True)
+    landed = tmp_path / "manifests"
+    landed.mkdir()
 
     def run() -> int:
-        stream_landed_json(spark, str(landed.parent)).writeStream.format("parquet").option(
+        stream_manifests(spark, str(landed)).writeStream.format("parquet").option(
             "checkpointLocation", str(tmp_path / "checkpoint")
         ).trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
         return spark.read.parquet(str(tmp_path / "out")).count()
 
-    (landed / "new.json").write_text("[]")
+    (landed / "new.json").write_text('{"poll_id": 2, "files": []}')
     assert run() == 1
-    (landed / "late.json").write_text("[]")
+    (landed / "late.json").write_text('{"poll_id": 1, "files": []}')
     ten_days_ago = time.time() - 10 * 86400
     os.utime(landed / "late.json", (ten_days_ago, ten_days_ago))
     assert run() == 2
