@@ -12,11 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencewatch.operators import alerts, conform, history, merge, reports as R, series, spatial, validation, zones as Z
+from fencewatch.operators import (
+    alerts, conform, history, maps, merge, outbreaks, repeats, reports as R, series, spatial, validation, zones as Z,
+)
 from fencewatch.plans.runs import DATA_MAP_PREFIX, final_state, incident_history, zones_table
 from fencewatch.sources import feed as FD
 from fencewatch.sources.boundaries import read_zone_features
-from fencewatch.sources.tables import Tables
+from fencewatch.sources.tables import Tables, work_root
 
 # Feed and poll diagnostics --------------------------------------------------
 
@@ -282,6 +284,25 @@ def nearby_incidents(spark: SparkSession, root: str, limit: float = 0.005) -> Da
     return pairs.select("incident_id", "zone_name", F.round("degrees", 9).alias("degrees"))
 
 
+def near_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Per incident type, how much more often incidents follow each other nearby within four weeks than chance explains."""
+    columns = ["incident_type_primary", "latitude", "longitude", "incident_datetime"]
+    return repeats.near_repeats(final_state(spark, root, columns))
+
+
+def zone_outbreaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone and incident type, the period that stands out most from the whole city's."""
+    final = final_state(spark, root, ["incident_type_primary", "incident_datetime", "location"])
+    return outbreaks.zone_outbreaks(final, zones_table(spark, root))
+
+
+def zone_map_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write a GeoJSON file per zone with its final-state incidents, and return the points read back from the files."""
+    folder = f"{work_root(spark)}/zone_maps"
+    maps.write_map_files(final_state(spark, root, [*maps.PROPERTIES[1:], "location"]), zones_table(spark, root), folder)
+    return maps.read_map_files(spark, folder)
+
+
 def withdrawn_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Final-state incidents that a later poll of their feed should have returned but did not."""
     t = Tables(spark, root)
