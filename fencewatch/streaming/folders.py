@@ -40,11 +40,6 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def _finished(spark: SparkSession, table: str, kind: str) -> list[tuple[int, str]]:
     """(id, path) of the finished ``kind=<id>`` folders of ``table``, in id order."""
     jvm = spark.sparkContext._jvm

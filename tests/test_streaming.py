@@ -139,3 +139,53 @@ def test_streams_equal_with_compaction(spark):
     counts = jobs.run_windowed_zone_counts(spark, landing, polls, zones, windowed, compact_every=1)
     assert [(r.zone_name, r.day, r.incidents) for r in counts.collect()] == [("Square", dt.date(2024, 3, 1), 2)]
     assert any(n.startswith("compact=") for n in os.listdir(os.path.join(windowed, "firsts")))
+
+
+def land_backlog(folder):
+    """Made-up polls 1 to 6 whose rows share one file and whose entries share one manifest, newest first."""
+    t0 = dt.datetime(2024, 3, 5, 6, 0)
+    found = {
+        1: [],
+        2: [obj(1, "2024-03-04T10:00:00.000", lat="40.0"), obj(2, "2024-03-04T10:00:00.000", when="2024-05-20T08:00:00.000")],
+        3: [obj(1, "2024-03-05T10:00:00.000"), obj(3, "2024-03-05T10:00:00.000", when="2024-03-01T08:00:00.000")],
+        4: [obj(1, "2024-03-06T10:00:00.000", lat="33.6"), obj(4, "2024-03-06T10:00:00.000", when="2024-05-02T08:00:00.000")],
+        5: [obj(5, "2024-03-06T10:00:00.000"), obj(None, "2024-03-06T10:00:00.000")],  # a row without a key: invalid
+        6: [obj(3, "2024-03-07T10:00:00.000", when="2024-05-02T08:00:00.000"), obj(5, "2024-03-07T10:00:00.000", lat="40.0")],
+    }
+    found[5][1].pop("incident_id")
+    os.makedirs(os.path.join(folder, "manifests"))
+    rows = os.path.join(folder, "rows.json")
+    with open(rows, "w") as fh:
+        for pid, objects in reversed(found.items()):
+            fh.writelines(json.dumps({"poll_id": pid, "row_no": i} | o) + "\n" for i, o in enumerate(objects))
+    with open(os.path.join(folder, "manifests", "backlog.json"), "w") as fh:
+        fh.writelines(json.dumps({"poll_id": pid, "files": [rows]}) + "\n" for pid in reversed(found))
+    return [(pid, 1, t0 + dt.timedelta(hours=pid), t0 + dt.timedelta(hours=pid), "u", 200, HEADER) for pid in found]
+
+
+def backlog(spark):
+    folder, _, polls, zones = setup(spark)
+    landing = os.path.join(folder, "backlog")
+    polls = spark.createDataFrame(land_backlog(landing), polls.schema)
+    return folder, os.path.join(landing, "manifests"), polls, zones
+
+
+def test_alerts_of_many_polls_in_one_batch(spark):
+    folder, landing, polls, zones = backlog(spark)
+    # Stored before the first poll: 3 comes again with it only later, 9 never.
+    stored = {"location": (-84.5, 33.5), "loaded_at": dt.datetime(2024, 1, 1)}
+    names = INCIDENT_SCHEMA.fieldNames()
+    state = spark.createDataFrame([tuple(({"incident_id": i} | stored).get(c) for c in names) for i in (3, 8, 9)], INCIDENT_SCHEMA)
+    ledger = spark.createDataFrame([tuple(8 if c == "incident_id" else None for c in LEDGER_SCHEMA.fieldNames())], LEDGER_SCHEMA)
+    links = spark.createDataFrame([], "long_url string, short_url string, fetched_at timestamp_ntz")
+    work = os.path.join(folder, "alerts")
+    out = jobs.run_alert_stream(spark, landing, polls, state, ledger, zones, links, work)
+    # Poll 2 is the first with rows and announces what was waiting; 1 moves into the zone with poll 3.
+    assert sorted((r.incident_id, r.poll_id) for r in out.collect()) == [(1, 3), (2, 2), (3, 2), (4, 4), (9, 2)]
+    current = {r.incident_id: r for r in jobs.current_incidents(spark, work, state).collect()}
+    assert set(current) == {1, 2, 3, 4, 5, 8, 9} and float(current[1].latitude) == 33.6 and float(current[5].latitude) == 40.0
+    final = spark.createDataFrame([(1, dt.datetime(2024, 3, 5, 8))], "incident_id long, created_at timestamp_ntz")
+    delays = {r.incident_id: r.delay_hours for r in jobs.alert_delay(out, final).collect()}
+    assert delays == {1: 1.0, 2: None, 3: None, 4: None, 9: None}
+    places = spark.createDataFrame([(1, (-84.5, 33.5)), (4, (-84.5, 33.5)), (2, (-84.5, 40.0))], "incident_id long, location struct<x double, y double>")
+    assert [tuple(r) for r in jobs.zone_alert_counts(out, places, zones).collect()] == [("Square", dt.date(2024, 3, 1), 2)]
