@@ -189,3 +189,10 @@ def test_alerts_of_many_polls_in_one_batch(spark):
     assert delays == {1: 1.0, 2: None, 3: None, 4: None, 9: None}
     places = spark.createDataFrame([(1, (-84.5, 33.5)), (4, (-84.5, 33.5)), (2, (-84.5, 40.0))], "incident_id long, location struct<x double, y double>")
     assert [tuple(r) for r in jobs.zone_alert_counts(out, places, zones).collect()] == [("Square", dt.date(2024, 3, 1), 2)]
+
+
+def test_watermark_moves_within_a_batch(spark):
+    folder, landing, polls, zones = backlog(spark)
+    out = jobs.run_windowed_zone_counts(spark, landing, polls, zones, os.path.join(folder, "windowed"))
+    # After poll 2 the watermark is 20 April: the first row of 3 is too late, and its next one never counts.
+    assert sorted((r.day, r.incidents) for r in out.collect()) == [(dt.date(2024, 5, 2), 1), (dt.date(2024, 5, 20), 1)]
