@@ -196,3 +196,10 @@ def test_watermark_moves_within_a_batch(spark):
     out = jobs.run_windowed_zone_counts(spark, landing, polls, zones, os.path.join(folder, "windowed"))
     # After poll 2 the watermark is 20 April: the first row of 3 is too late, and its next one never counts.
     assert sorted((r.day, r.incidents) for r in out.collect()) == [(dt.date(2024, 5, 2), 1), (dt.date(2024, 5, 20), 1)]
+
+
+def test_poll_counts_of_shared_files(spark):
+    folder, landing, polls, _ = backlog(spark)
+    counts = jobs.run_poll_counts(spark, landing, polls, os.path.join(folder, "counts")).collect()
+    assert sorted((r.poll_id, r.rows, r.distinct_ids, r.valid) for r in counts) == [
+        (1, 0, 0, True), (2, 2, 2, True), (3, 2, 2, True), (4, 2, 2, True), (5, 2, 1, False), (6, 2, 2, True)]
