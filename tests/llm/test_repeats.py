@@ -77,3 +77,20 @@ def test_radix_sort_finds_equal_starts():
 
 def test_empty_table(no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
+
+
+def test_entries_are_spread_over_the_shards():
+    text = np.random.default_rng(14).integers(97, 123, 200_000).astype(np.uint8)
+    digits = repeats.Stretches(text, np.array([len(text)]), repeats.LENGTH).digit
+    sizes = np.bincount(repeats.shard_of(digits, 16), minlength=16)
+    assert sizes.max() < 2 * sizes.mean()
+
+
+def test_shards_do_not_grow_with_the_text(spark, monkeypatch):
+    texts, shards, ask = made_up_texts(), [], repeats._ask
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(repeats, "_ask", lambda length, n: shards.append(n) or ask(length, n))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs, 40, 3000).collect()}
+    assert got == plain_repeats(texts, 40)
+    assert shards[0] * 1000 >= sum(len((text or "").encode()) for text in texts.values())
