@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from fencewatch.schemas import INCIDENT_SCHEMA, LEDGER_SCHEMA
+from fencewatch.sources.feed import MANIFEST_SCHEMA, ROW_FILE_SCHEMA, manifest_rows
 from fencewatch.streaming import folders, jobs
 
 HEADER = '["incident_id","case_number","incident_datetime","updated_at","created_at","latitude","longitude","address_1"]'
@@ -203,3 +204,19 @@ def test_poll_counts_of_shared_files(spark):
     counts = jobs.run_poll_counts(spark, landing, polls, os.path.join(folder, "counts")).collect()
     assert sorted((r.poll_id, r.rows, r.distinct_ids, r.valid) for r in counts) == [
         (1, 0, 0, True), (2, 2, 2, True), (3, 2, 2, True), (4, 2, 2, True), (5, 2, 1, False), (6, 2, 2, True)]
+
+
+def test_rows_landed_as_parquet(spark):
+    folder, _, _, _ = backlog(spark)
+    landed = spark.read.schema(ROW_FILE_SCHEMA).json(os.path.join(folder, "backlog", "rows.json"))
+    columnar, lines = os.path.join(folder, "columnar"), os.path.join(folder, "lines")
+    landed.where("poll_id < 4").write.parquet(columnar)
+    landed.where("poll_id = 4").write.json(lines)
+    files = {f: [os.path.join(f, n) for n in os.listdir(f) if n.startswith("part-")] for f in (columnar, lines)}
+    manifests = spark.createDataFrame([(2, files[columnar]), (3, files[columnar]), (4, files[lines])], MANIFEST_SCHEMA)
+
+    def found(rows):
+        return sorted(rows.collect(), key=lambda r: (r.poll_id, r.row_no))
+
+    assert found(manifest_rows(manifests)) == found(landed.where("poll_id IN (2, 3, 4)"))
+    assert found(manifest_rows(manifests.where("poll_id = 3"))) == found(landed.where("poll_id = 3"))
