@@ -176,6 +176,15 @@ def with_zones(points: DataFrame, zones: DataFrame | ZoneIndex, location: str =
     return hits.select(*points.columns, containing_zones(F.col("_hits")).alias("zones_in"))
 
 
+def _pair(rows: DataFrame, columns: list[str], found: Column, name: str) -> DataFrame:
+    """One row of ``columns`` and ``name`` per element of the array ``found``.
+
+    A plain explode makes Spark first drop the rows with empty arrays, and for
+    that it works out the array twice.  The outer form does so once.
+    """
+    return rows.select(*columns, F.posexplode_outer(found).alias("_place", name)).where("_place IS NOT NULL").drop("_place")
+
+
 def join_within(points: DataFrame, zones: DataFrame | ZoneIndex, location: str = "location", cell_size: float | None = None) -> DataFrame:
     """One row per (row, zone) where the zone strictly contains the row's stored point.
 
@@ -183,7 +192,7 @@ def join_within(points: DataFrame, zones: DataFrame | ZoneIndex, location: str =
     number, size or order of zones.
     """
     located = with_zones(points, zones, location, cell_size)
-    return located.select(*points.columns, F.explode("zones_in").alias("zone_name"))
+    return _pair(located, points.columns, F.col("zones_in"), "zone_name")
 
 
 def join_contains(points: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
@@ -198,7 +207,7 @@ def join_contains(points: DataFrame, zones: DataFrame, cell_size: float | None =
     lon = F.col("longitude").cast("string").cast("double")
     lat = F.col("latitude").cast("string").cast("double")
     hits = classify(points, zones, lon, lat, cell_size)
-    return hits.select(*points.columns, F.explode(containing_zones(F.col("_hits"))).alias("zone_name"))
+    return _pair(hits, points.columns, containing_zones(F.col("_hits")), "zone_name")
 
 
 def edge_index(zones: DataFrame, limit: float) -> ZoneIndex:
@@ -256,5 +265,5 @@ def boundary_pairs(points: DataFrame, zones: DataFrame, location: str = "locatio
     """One row per (row, zone) whose point lies exactly on an edge or vertex of the zone."""
     loc = F.col(location)
     hits = classify(points, zones, loc.x, loc.y)
-    on = hits.select(*points.columns, F.explode(F.filter("_hits", lambda h: h.on_edge)).alias("h"))
+    on = _pair(hits, points.columns, F.filter("_hits", lambda h: h.on_edge), "h")
     return on.select(*points.columns, F.col("h.zone_name").alias("zone_name"), F.col("h.on_vertex").alias("on_vertex"))

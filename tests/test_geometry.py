@@ -220,3 +220,14 @@ def test_plan_has_no_python_or_cartesian(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_containment_is_worked_out_once(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    zones = Z.load_zones(t.boundary_files)
+    for df in (
+        spatial.join_within(t.incident_state.select("incident_id", "location"), zones),
+        spatial.join_contains(t.incident_state.select("incident_id", "longitude", "latitude"), zones),
+    ):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("array_sort(") == 1
