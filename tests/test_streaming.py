@@ -185,6 +185,8 @@ def test_alerts_of_many_polls_in_one_batch(spark):
     assert sorted((r.incident_id, r.poll_id) for r in out.collect()) == [(1, 3), (2, 2), (3, 2), (4, 4), (9, 2)]
     current = {r.incident_id: r for r in jobs.current_incidents(spark, work, state).collect()}
     assert set(current) == {1, 2, 3, 4, 5, 8, 9} and float(current[1].latitude) == 33.6 and float(current[5].latitude) == 40.0
+    narrow = jobs.current_incidents(spark, work, state, ["location"])
+    assert {r.incident_id: tuple(r) for r in narrow.collect()} == {i: (i, r.location) for i, r in current.items()}
     final = spark.createDataFrame([(1, dt.datetime(2024, 3, 5, 8))], "incident_id long, created_at timestamp_ntz")
     delays = {r.incident_id: r.delay_hours for r in jobs.alert_delay(out, final).collect()}
     assert delays == {1: 1.0, 2: None, 3: None, 4: None, 9: None}
