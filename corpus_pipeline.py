@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencewatch.llm import decontaminate, langid, mixing, simhash, tokens
+from fencewatch.llm.packing import few_rows_at_once
 from fencewatch.llm.text import read_documents
 from fencewatch.sources.tables import run_folder, table_path, write_version
 
@@ -54,12 +55,18 @@ STAGES = [
     ("tokens", write_token_files),
 ]
 
+# Whole texts that a Python task receives together: it and Spark both hold them in memory.
+TEXTS_AT_ONCE = 500
+# The search for benchmark passages indexes the texts that come together, and is faster on more of them.
+TEXTS_SEARCHED_AT_ONCE = 2500
+
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the stored documents."""
     docs = read_documents(spark, root)
     for name, stage in STAGES:
-        docs = write_version(stage(spark, docs, root), run_folder(spark, f"corpus_{name}"))
+        with few_rows_at_once(spark, TEXTS_SEARCHED_AT_ONCE if name == "benchmarks" else TEXTS_AT_ONCE):
+            docs = write_version(stage(spark, docs, root), run_folder(spark, f"corpus_{name}"))
     return docs
 
 

@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fencewatch.llm.packing import few_rows_at_once
 from fencewatch.llm.text import fold_of, read_documents, rows
 from fencewatch.sources.tables import run_folder, write_version
 
 WORDS = re.compile(r"[^\W\d_]+")
 LONGEST_NGRAM = 5
+WORDS_AT_ONCE = 10_000  # words have many n-grams in common, which are counted together
 UNKNOWN = "und"
 SCORE_TYPE = "struct<lang: string, score: double, known: boolean>"
 
@@ -133,7 +135,8 @@ def train(docs: DataFrame, sample_docs: int = 20_000, max_words: int = 100_000,
     words = write_version(words, run_folder(docs.sparkSession, "language_words"))
     ngrams = words.select("lang", "text").mapInArrow(lambda b: _counts(b, _ngrams), "lang string, text string, n long")
     ngrams = ngrams.groupBy("lang", "text").agg(F.sum("n").alias("n"))
-    ngrams = write_version(ngrams, run_folder(docs.sparkSession, "language_ngrams"))
+    with few_rows_at_once(docs.sparkSession, WORDS_AT_ONCE):
+        ngrams = write_version(ngrams, run_folder(docs.sparkSession, "language_ngrams"))
     return LanguageModel(langs, *_log_frequencies(words, langs, max_words), *_log_frequencies(ngrams, langs, max_ngrams))
 
 

@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -57,3 +59,14 @@ def test_whole_pipeline_and_empty_tables(spark, corpus, tmp_path):
     for name in ("documents", "benchmark"):
         spark.read.parquet(f"{root}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_tasks_receive_few_texts_at_once(spark, tmp_path, monkeypatch):
+    @F.arrow_udf("long")
+    def together(text):
+        return pa.array([len(text)] * len(text), pa.int64())
+
+    spark.range(1200).selectExpr("id AS doc_id", "'a b' AS text").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(pipeline, "STAGES", [("near_duplicates", lambda spark, docs, root: docs.select(together("text").alias("n")))])
+    found = [r.n for r in pipeline.run(spark, str(tmp_path)).collect()]
+    assert len(found) == 1200 and max(found) <= 500
